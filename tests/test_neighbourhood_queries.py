@@ -1,0 +1,22 @@
+import pytest
+
+from ranklane.plans import neighbourhood as q
+from tests.oracle import assert_same
+
+CASES = [
+    ("center_ratings", q.center_ratings, q.CENTER_RATINGS_SQL),
+    ("user_neighbors", q.user_neighbors, q.USER_NEIGHBORS_SQL),
+    ("item_neighbors", q.item_neighbors, q.ITEM_NEIGHBORS_SQL),
+    ("user_knn_recommendations", q.user_knn_recommendations, q.USER_KNN_RECOMMENDATIONS_SQL),
+    ("item_knn_recommendations", q.item_knn_recommendations, q.ITEM_KNN_RECOMMENDATIONS_SQL),
+    ("compare_knn", q.compare_knn, q.COMPARE_KNN_SQL),
+    ("recommend_popular", q.recommend_popular, q.RECOMMEND_POPULAR_SQL),
+    ("bias_adjusted_knn", q.bias_adjusted_knn, q.BIAS_ADJUSTED_KNN_SQL),
+    ("min_support_filter", q.min_support_filter, q.MIN_SUPPORT_FILTER_SQL),
+    ("cold_start_recommendations", q.cold_start_recommendations, q.COLD_START_RECOMMENDATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql(spark, sf_small, name, fn, sql):
+    assert_same(fn(spark, sf_small), sf_small, sql)
