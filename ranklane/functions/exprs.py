@@ -63,4 +63,4 @@ def java_string_hash(s: str | Column) -> Column:
     units = F.when(n_units > 0, units).otherwise(F.array().cast("array<bigint>"))
     h = F.aggregate(units, F.lit(0).cast("long"), lambda acc, u: F.pmod(acc * 31 + u, F.lit(4294967296)))
     signed = F.when(h >= F.lit(2147483648), h - F.lit(4294967296)).otherwise(h)
-    return signed.cast("int")
+    return F.when(text.isNotNull(), signed.cast("int"))

@@ -33,6 +33,9 @@ from pyspark.sql import types as T
 from ranklane.functions.frames import top_k
 
 _CHUNK = 2048
+# Scores are ranked on this many decimals so that mathematically equal scores,
+# which floating-point order can leave a few ulps apart, fall to the id tie-break.
+TIE_DIGITS = 12
 
 
 def _block_count(n_entities: int, n_rows: int, entities_per_block: int, rows_per_block: int) -> int:
@@ -96,9 +99,9 @@ def _pair_top_k(pdf: pd.DataFrame, k: int, scale: float, const: float) -> pd.Dat
         if len(rows) == 0:
             return None
         vals = s[rows, cols]
-        frame = pd.DataFrame({"e": src_ids[rows], "f": dst_ids[cols], "s": vals})
-        frame = frame.sort_values(["e", "s", "f"], ascending=[True, False, True], kind="mergesort")
-        return frame.groupby("e", sort=False).head(k)
+        frame = pd.DataFrame({"e": src_ids[rows], "f": dst_ids[cols], "s": vals, "_key": np.round(vals, TIE_DIGITS)})
+        frame = frame.sort_values(["e", "_key", "f"], ascending=[True, False, True], kind="mergesort")
+        return frame.groupby("e", sort=False).head(k)[["e", "f", "s"]]
 
     out.append(best(a_ids, b_ids, sim, ok))
     if lo != hi:
@@ -152,7 +155,7 @@ def centred_cosine_neighbours(
         ]
     )
     partial = rows.groupBy("lo", "hi").applyInPandas(lambda pdf: _pair_top_k(pdf, k, scale, const), schema)
-    best = top_k(partial, ["e"], [F.col("s").desc(), F.col("f").asc()], k)
+    best = top_k(partial, ["e"], [F.round("s", TIE_DIGITS).desc(), F.col("f").asc()], k)
     return best.select(
         F.col("e").alias(out_entity),
         F.col("f").alias(out_neighbour),
@@ -294,7 +297,7 @@ def recommend_unseen(
 ) -> DataFrame:
     """Top-n scored items per user among items the user has not rated; ties by lower item id."""
     unseen = scores.join(matrix.select(user_col, item_col), [user_col, item_col], "left_anti")
-    ranked = top_k(unseen, [user_col], [F.col(score_col).desc(), F.col(item_col).asc()], n)
+    ranked = top_k(unseen, [user_col], [F.round(score_col, TIE_DIGITS).desc(), F.col(item_col).asc()], n)
     return ranked.select(user_col, item_col, score_col, F.col("rank").cast("int").alias("rank"))
 
 

@@ -77,7 +77,7 @@ pred AS (
   FROM num JOIN den USING (u)
   WHERE NOT EXISTS (SELECT 1 FROM r x WHERE x.user_id = num.u AND x.item_id = num.item_id)
 )
-SELECT user_id, item_id, score, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INTEGER) AS rank
+SELECT user_id, item_id, score, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, item_id) AS INTEGER) AS rank
 FROM pred QUALIFY rank <= 5
 """
 
@@ -102,7 +102,7 @@ pred AS (
   FROM num JOIN den ON den.i = num.item_id
   WHERE NOT EXISTS (SELECT 1 FROM r x WHERE x.user_id = num.user_id AND x.item_id = num.item_id)
 )
-SELECT user_id, item_id, score, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INTEGER) AS rank
+SELECT user_id, item_id, score, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, item_id) AS INTEGER) AS rank
 FROM pred QUALIFY rank <= 5
 """
 

@@ -52,7 +52,7 @@ def user_similarity_cte(p: str = "") -> str:
   WHERE x.g > 0 AND y.g > 0
 ),
 {p}nb AS (
-  SELECT u, v, sim, row_number() OVER (PARTITION BY u ORDER BY sim DESC, v) AS rk
+  SELECT u, v, sim, row_number() OVER (PARTITION BY u ORDER BY round(sim, 12) DESC, v) AS rk
   FROM {p}sims WHERE sim > 0
   QUALIFY rk <= 5
 )"""
@@ -80,7 +80,7 @@ def item_similarity_cte(p: str = "") -> str:
   WHERE x.h > 0 AND y.h > 0
 ),
 {p}nb AS (
-  SELECT i, j, sim, row_number() OVER (PARTITION BY i ORDER BY sim DESC, j) AS rk
+  SELECT i, j, sim, row_number() OVER (PARTITION BY i ORDER BY round(sim, 12) DESC, j) AS rk
   FROM {p}sims WHERE sim > 0
   QUALIFY rk <= 5
 )"""

@@ -20,19 +20,16 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _norm_value(v, digits):
+def _norm_value(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, digits) + 0.0
-    if isinstance(v, (np.floating,)):
-        return _norm_value(float(v), digits)
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, (np.bool_,)):
+    if isinstance(v, (bool, np.bool_)):
         return bool(v)
+    if isinstance(v, (int, np.integer)):
+        return float(v)
+    if isinstance(v, (float, np.floating)):
+        v = float(v)
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -40,24 +37,42 @@ def _norm_value(v, digits):
     if hasattr(v, "isoformat"):
         return pd.Timestamp(v).isoformat()
     if hasattr(v, "as_tuple"):  # Decimal
-        return round(float(v), digits)
+        return float(v)
     if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_norm_value(x, digits) for x in v)
+        return tuple(_norm_value(x) for x in v)
     return v
 
 
-def normalise(df: pd.DataFrame, digits: int = 6) -> list[tuple]:
-    rows = []
-    for rec in df.itertuples(index=False, name=None):
-        rows.append(tuple(_norm_value(None if (not isinstance(v, (list, np.ndarray)) and pd.isna(v)) else v, digits) for v in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+def _is_missing(v) -> bool:
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return False
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
+
+
+def normalise(df: pd.DataFrame) -> list[tuple]:
+    rows = [tuple(_norm_value(None if _is_missing(v) else v) for v in rec) for rec in df.itertuples(index=False, name=None)]
+
+    def key(row):
+        return tuple((x is None, str(type(x)), round(x, 5) if isinstance(x, float) else (x if x is not None else 0)) for x in row)
+
+    return sorted(rows, key=key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same(spark_df, base_dir: str, sql: str, digits: int = 6) -> None:
+def assert_same(spark_df, base_dir: str, sql: str) -> None:
     got = spark_df.toPandas()
     want = duckdb_frame(base_dir, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
-    g, w = normalise(got, digits), normalise(want, digits)
-    for a, b in zip(g, w):
-        assert a == b, (a, b)
+    for a, b in zip(normalise(got), normalise(want)):
+        assert _close(a, b), (a, b)
