@@ -45,3 +45,38 @@ def latest_by(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value
     order = F.struct(*[F.col(c) for c in order_by])
     picked = F.max_by(F.struct(*[F.col(c) for c in value_cols]), order).alias("_row")
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
+
+
+def descending_prefix_sums(
+    df: DataFrame,
+    order_col: str,
+    value_cols: Sequence[str],
+    group_cols: Sequence[str] = (),
+    buckets: int = 64,
+) -> DataFrame:
+    """Running sums of ``value_cols`` over rows in descending ``order_col``, per group.
+
+    Adds ``cum_<col>`` = sum over the group's rows with order value >= this row's
+    value, for a table with one row per (group, distinct order value). Computed
+    without a window over a whole group: rows are cut into score ranges at
+    approximate quantiles (per group), each range is summed, the few range
+    totals are accumulated, and a window inside each range finishes the sum. A
+    large group is therefore spread over ``buckets`` tasks.
+    """
+    groups = list(group_cols)
+    fractions = [i / buckets for i in range(1, buckets)]
+    x = F.col(order_col)
+    cut_agg = F.percentile_approx(x, fractions, 1000).alias("_cuts")
+    cuts = df.groupBy(*groups).agg(cut_agg) if groups else df.agg(cut_agg)
+    joined = df.join(F.broadcast(cuts), groups) if groups else df.crossJoin(F.broadcast(cuts))
+    bucketed = joined.withColumn("_b", F.size(F.filter(F.col("_cuts"), lambda c: c < x))).drop("_cuts")
+    totals = bucketed.groupBy(*groups, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    above = Window.partitionBy(*groups).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *groups, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(above), F.lit(0)).alias(f"_o_{c}") for c in value_cols]
+    )
+    inside = Window.partitionBy(*groups, "_b").orderBy(x.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    out = bucketed.join(offsets, [*groups, "_b"])
+    for c in value_cols:
+        out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.sum(c).over(inside))
+    return out.drop("_b", *[f"_o_{c}" for c in value_cols])

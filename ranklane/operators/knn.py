@@ -42,9 +42,12 @@ def _block_count(n_entities: int, n_rows: int, entities_per_block: int, rows_per
     return max(1, math.ceil(n_entities / entities_per_block), math.ceil(n_rows / rows_per_block))
 
 
-def _pair_top_k(pdf: pd.DataFrame, k: int, scale: float, const: float) -> pd.DataFrame:
+def _pair_top_k(pdf: pd.DataFrame, k: int, scale: float, const: float, kind: str = "cosine") -> pd.DataFrame:
     """Best k partners per entity within one block pair.
 
+    ``kind`` "cosine": inner / (n_a n_b) with inner = dot + scale p_a p_b + l_a + l_b + const.
+    ``kind`` "jaccard": dot / (n_a + n_b - dot) for 0/1 values, n being the set size.
+
     Columns: lo, hi (block pair), blk (row's block), e (entity), d (dimension),
     v (value), p (product factor), l (linear term), n (norm).
     """
@@ -53,6 +56,8 @@ def _pair_top_k(pdf: pd.DataFrame, k: int, scale: float, const: float) -> pd.Dat
     a_rows = pdf[pdf["blk"] == lo]
     b_rows = a_rows if lo == hi else pdf[pdf["blk"] == hi]
     out = []
+    if len(a_rows) == 0 or len(b_rows) == 0:
+        return pd.DataFrame({"e": pd.Series(dtype="int64"), "f": pd.Series(dtype="int64"), "s": pd.Series(dtype="float64")})
     a_ids, a_idx = np.unique(a_rows["e"].to_numpy(), return_inverse=True)
     b_ids, b_idx = np.unique(b_rows["e"].to_numpy(), return_inverse=True)
     dims, d_inv = np.unique(np.concatenate([a_rows["d"].to_numpy(), b_rows["d"].to_numpy()]), return_inverse=True)
@@ -88,10 +93,14 @@ def _pair_top_k(pdf: pd.DataFrame, k: int, scale: float, const: float) -> pd.Dat
         bpres[b_idx[bm], b_d[bm] - start] = 1.0
         common |= (apres @ bpres.T) > 0
 
-    inner = dot + scale * np.outer(a_p, b_p) + a_l[:, None] + b_l[None, :] + const
     with np.errstate(divide="ignore", invalid="ignore"):
-        sim = inner / np.outer(a_n, b_n)
-    ok = common & (np.outer(a_n, b_n) > 0) & np.isfinite(sim) & (sim > 0)
+        if kind == "jaccard":
+            sim = dot / (a_n[:, None] + b_n[None, :] - dot)
+            ok = common & np.isfinite(sim) & (sim > 0)
+        else:
+            inner = dot + scale * np.outer(a_p, b_p) + a_l[:, None] + b_l[None, :] + const
+            sim = inner / np.outer(a_n, b_n)
+            ok = common & (np.outer(a_n, b_n) > 0) & np.isfinite(sim) & (sim > 0)
     ok &= a_ids[:, None] != b_ids[None, :]
 
     def best(src_ids, dst_ids, s, mask):
@@ -127,9 +136,15 @@ def centred_cosine_neighbours(
     out_neighbour: str,
     entities_per_block: int = 2000,
     rows_per_block: int = 500_000,
+    kind: str = "cosine",
+    dim_type: str | None = "long",
 ) -> DataFrame:
     """Top-k neighbours by inner(e,f) / (n_e n_f), inner = dot + scale*p_e*p_f + l_e + l_f + const.
 
+    With ``kind="jaccard"`` the values are set memberships and the score is
+    |common| / |union|; ``n`` is then the set size. ``dim_type`` None keeps the
+    dimension column's own type (string tags, for example).
+
     ``entity_stats`` holds one row per entity with columns ``p``, ``l`` and ``n``
     (the norm, sqrt of inner(e,e)). IDs must be integral.
     """
@@ -137,7 +152,7 @@ def centred_cosine_neighbours(
     rows = (
         entries.select(
             F.col(entity_col).cast("long").alias("e"),
-            F.col(dim_col).cast("long").alias("d"),
+            (F.col(dim_col).cast(dim_type) if dim_type else F.col(dim_col)).alias("d"),
             F.col(value_col).cast("double").alias("v"),
         )
         .join(entity_stats.withColumnRenamed(entity_col, "e"), "e")
@@ -154,7 +169,7 @@ def centred_cosine_neighbours(
             T.StructField("s", T.DoubleType()),
         ]
     )
-    partial = rows.groupBy("lo", "hi").applyInPandas(lambda pdf: _pair_top_k(pdf, k, scale, const), schema)
+    partial = rows.groupBy("lo", "hi").applyInPandas(lambda pdf: _pair_top_k(pdf, k, scale, const, kind), schema)
     best = top_k(partial, ["e"], [F.round("s", TIE_DIGITS).desc(), F.col("f").asc()], k)
     return best.select(
         F.col("e").alias(out_entity),
@@ -340,3 +355,21 @@ def recommend_popular(
     unseen = candidates.join(matrix.select(user_col, item_col), [user_col, item_col], "left_anti")
     ranked = top_k(unseen, [user_col], [F.col("position").asc()], n)
     return ranked.select(user_col, item_col, F.col("popularity").cast("long"), F.col("rank").cast("int"))
+
+
+def tag_jaccard_neighbours(item_tags: DataFrame, k: int = 10, item_col: str = "item_id", tag_col: str = "tag") -> DataFrame:
+    """Top-k other items per item by Jaccard similarity of their tag sets (pairs sharing at least one tag).
+
+    ``item_tags`` holds one row per distinct (item, tag). Returns
+    ``item_id, other_item_id, similarity, rank``.
+    """
+    pairs = item_tags.select(item_col, tag_col).distinct()
+    sizes = pairs.groupBy(item_col).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    stats = sizes.select(item_col, F.lit(0.0).alias("p"), F.lit(0.0).alias("l"), "n")
+    counts = sizes.agg(F.count(F.lit(1)).alias("items"), F.sum("n").alias("rows")).first()
+    entries = pairs.withColumn("_one", F.lit(1.0))
+    return centred_cosine_neighbours(
+        entries, item_col, tag_col, "_one", stats, 0.0, 0.0, k,
+        int(counts["items"] or 0), int(counts["rows"] or 0), item_col, "other_item_id",
+        kind="jaccard", dim_type=None,
+    )
