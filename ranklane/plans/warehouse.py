@@ -163,9 +163,12 @@ def append_missing_products(spark: SparkSession, base_dir: str) -> DataFrame:
     products.filter(F.col("created_at") < _ts(TARGET_CUTOFF)).write.mode("errorifexists").parquet(target_path)
     target = spark.read.parquet(target_path)
     missing = products.join(target.select("item_id").distinct(), "item_id", "left_anti")
-    missing.write.mode("append").parquet(target_path)
-    appended = spark.read.parquet(target_path).filter(F.col("created_at") >= _ts(TARGET_CUTOFF))
-    return appended.select("item_id", "item_name", "price", "created_at", "updated_at")
+    # Materialise the batch before appending: the anti-join reads the target, which the append changes.
+    batch_path = new_output_path(spark, "catalog_batch")
+    missing.write.mode("errorifexists").parquet(batch_path)
+    batch = spark.read.parquet(batch_path)
+    batch.write.mode("append").parquet(target_path)
+    return batch.select("item_id", "item_name", "price", "created_at", "updated_at")
 
 
 APPEND_MISSING_PRODUCTS_SQL = """
