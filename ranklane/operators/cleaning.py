@@ -154,7 +154,10 @@ def scale_bounded(col: str | Column, lo: float, hi: float) -> Column:
     if lo == hi:
         return F.when(c.isNull(), None).when(F.isnan(c), F.lit(float("nan"))).otherwise(F.lit(0.0))
     scaled = (c - F.lit(lo)) / F.lit(hi - lo)
-    return F.when(F.isnan(c), F.lit(float("nan"))).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), scaled)))
+    # least/greatest skip nulls, so a null input is handled before clamping.
+    return F.when(c.isNull(), F.lit(None).cast("double")).when(F.isnan(c), F.lit(float("nan"))).otherwise(
+        F.greatest(F.lit(0.0), F.least(F.lit(1.0), scaled))
+    )
 
 
 def minmax_by_group(df: DataFrame, col: str, group: str, out: str = "scaled") -> DataFrame:

@@ -153,7 +153,7 @@ def scale_ratings_bounded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SCALE_RATINGS_BOUNDED_SQL = """
 SELECT rating_id, CAST(rating AS DOUBLE) AS rating,
-       greatest(0.0, least(1.0, (CAST(rating AS DOUBLE) - 1.0) / 4.0)) AS scaled
+       CASE WHEN rating IS NOT NULL THEN greatest(0.0, least(1.0, (CAST(rating AS DOUBLE) - 1.0) / 4.0)) END AS scaled
 FROM ratings
 """
 
