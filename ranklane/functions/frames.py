@@ -80,3 +80,14 @@ def descending_prefix_sums(
     for c in value_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.sum(c).over(inside))
     return out.drop("_b", *[f"_o_{c}" for c in value_cols])
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the input has fewer partitions than cores.
+
+    For CPU-heavy per-row work (JSON parsing, long-text regexes) on inputs that
+    arrive as a few large files. Inputs that already span at least one
+    partition per core are returned unchanged, so large tables pay no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df

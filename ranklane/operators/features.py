@@ -51,14 +51,19 @@ def tokens(text: str | Column) -> Column:
     return F.regexp_extract_all(_c(text), F.lit(r"(\S+)"), 1)
 
 
-def ngrams(token_array: Column, n: int = 2) -> Column:
-    """Space-joined n-grams in order; empty when there are fewer than n tokens."""
+def bigrams(token_array: Column) -> Column:
+    """Space-joined consecutive token pairs in order; empty when there are fewer than 2 tokens.
+
+    Pass a column reference (tokens computed once in an earlier projection):
+    the two slices are zipped element-wise, linear in the number of tokens.
+    """
     size = F.size(token_array)
-    grams = F.transform(
-        F.sequence(F.lit(0), size - n),
-        lambda i: F.array_join(F.slice(token_array, i + 1, n), " "),
+    pairs = F.zip_with(
+        F.slice(token_array, 1, F.greatest(size - 1, F.lit(1))),
+        F.slice(token_array, 2, F.greatest(size - 1, F.lit(1))),
+        lambda a, b: F.concat(a, F.lit(" "), b),
     )
-    return F.when(size >= n, grams).otherwise(F.array().cast("array<string>"))
+    return F.when(size >= 2, pairs).otherwise(F.array().cast("array<string>"))
 
 
 def lexicon_hits(token_array: Column, words: Sequence[str]) -> Column:

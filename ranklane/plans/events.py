@@ -6,26 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklane.functions.exprs import parse_utc
+from ranklane.functions.frames import spread_rows
 from ranklane.operators import events as ev
 from ranklane.session import new_output_path
 from ranklane.sources import read_table
 
 FEEDBACK_TOPIC = "feedback-topic"
+
+
+def bus_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The message dump, spread over the cluster for the per-row JSON parsing."""
+    return spread_rows(read_table(spark, base_dir, "bus_messages"))
 INTERACTION_TOPIC = "interaction-topic"
 
 
 def route_events(spark: SparkSession, messages: DataFrame, out: str) -> None:
     """Write valid events partitioned by route and rejects, with their raw payload, to a dead-letter table."""
-    checked = ev.validate_envelopes(messages)
-    checked.filter(F.col("error").isNull()).drop("error").write.mode("errorifexists").partitionBy("route").parquet(f"{out}/events")
-    checked.filter(F.col("error").isNotNull()).select(
+    ev.valid_events(messages).drop("error").write.mode("errorifexists").partitionBy("route").parquet(f"{out}/events")
+    ev.rejected_events(messages).select(
         "topic", "kafka_partition", "kafka_offset", "broker_ts", "payload", "error"
     ).write.mode("errorifexists").parquet(f"{out}/dead_letter")
 
 
 def event_validation_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every bus message checked against the event envelope schema, with its route or the first failing check."""
-    checked = ev.validate_envelopes(read_table(spark, base_dir, "bus_messages"))
+    checked = ev.validate_envelopes(bus_messages(spark, base_dir))
     return checked.select("topic", "kafka_partition", "kafka_offset", "event_id", "event_type", "route", "error")
 
 
@@ -92,7 +97,7 @@ firsts AS (
 
 def deduplicate_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid event once (earliest broker copy) with the number of copies the producer sent."""
-    events = ev.valid_events(read_table(spark, base_dir, "bus_messages")).select(
+    events = ev.valid_events(bus_messages(spark, base_dir)).select(
         "event_id", "event_type", F.col("user_id_text").alias("user_id"), F.col("item_id_text").alias("item_id"),
         "event_ts", "broker_ts", "topic", "kafka_partition", "kafka_offset",
     )
@@ -108,7 +113,7 @@ FROM firsts
 
 def _interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid interaction envelopes, each event once (earliest copy)."""
-    events = ev.valid_events(read_table(spark, base_dir, "bus_messages")).filter(F.col("event_type") == "interaction")
+    events = ev.valid_events(bus_messages(spark, base_dir)).filter(F.col("event_type") == "interaction")
     return ev.first_copies(events.select(
         "event_id", "user_id_text", "item_id_text", "interaction_type", "event_ts", "broker_ts", "topic", "kafka_partition", "kafka_offset"
     ))
@@ -163,7 +168,7 @@ FROM firsts WHERE etype = 'interaction'
 
 def parse_feedback_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feedback-topic messages with a feedback_date field: the text and its UTC parse (null when it does not parse)."""
-    msgs = read_table(spark, base_dir, "bus_messages").filter(F.col("topic") == FEEDBACK_TOPIC)
+    msgs = bus_messages(spark, base_dir).filter(F.col("topic") == FEEDBACK_TOPIC)
     keys = F.json_object_keys("payload")
     v = F.try_parse_json(F.col("payload"))
     has_date = F.coalesce(F.array_contains(keys, F.lit("feedback_date")), F.lit(False))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklane.functions.exprs import safe_div, utc_date, utc_day_of_month, utc_day_of_week, utc_hour
+from ranklane.functions.frames import spread_rows
 from ranklane.operators import features as feat
 from ranklane.operators import timeseries
 from ranklane.sources import read_table
@@ -258,7 +259,9 @@ FROM ratings
 
 
 def _reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "ratings").select("rating_id", "review").filter(F.col("review").isNotNull()).dropDuplicates(["rating_id"])
+    """Distinct (rating_id, review) rows with text, spread over the cluster for the per-row regex work."""
+    reviews = read_table(spark, base_dir, "ratings").select("rating_id", "review").filter(F.col("review").isNotNull())
+    return spread_rows(reviews).dropDuplicates(["rating_id"])
 
 
 def review_text_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,7 +282,8 @@ FROM r
 
 def review_ngrams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word bigrams of each review in order, one row per consecutive token pair."""
-    grams = _reviews(spark, base_dir).select("rating_id", feat.ngrams(feat.tokens("review"), 2).alias("_g"))
+    toks = _reviews(spark, base_dir).select("rating_id", feat.tokens("review").alias("_t"))
+    grams = toks.select("rating_id", feat.bigrams(F.col("_t")).alias("_g"))
     return grams.select("rating_id", F.posexplode("_g").alias("position", "bigram")).select(
         "rating_id", F.col("position").cast("int"), "bigram"
     )

@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklane.functions.frames import top_k
+from ranklane.functions.frames import spread_rows, top_k
 from ranklane.operators import factors as fx
 from ranklane.operators.ratings import current_ratings
 from ranklane.plans.exports import assign_split
@@ -63,7 +63,7 @@ def als_personalization(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def implicit_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Interaction counts per (user, item) from parseable interaction envelopes, each event id once."""
-    msgs = read_table(spark, base_dir, "bus_messages").filter(F.col("topic") == "interaction-topic")
+    msgs = spread_rows(read_table(spark, base_dir, "bus_messages")).filter(F.col("topic") == "interaction-topic")
     v = F.try_parse_json(F.col("payload"))
     parsed = msgs.select(
         F.variant_get(v, "$.event_id", "string").alias("event_id"),

@@ -81,10 +81,10 @@ def start_feedback_ingest(
     is exactly once on its own.
     """
     parsed = ev.parse_flat_feedback(messages.filter(F.col("topic") == "feedback-topic"))
-    valid = parsed.filter(F.col("error").isNull()).select(
+    valid = parsed.filter(F.col("error").isNull() & (F.col("_task") >= 0)).select(
         "kafka_partition", "kafka_offset", "user_id", "recommendation_id", "feedback_text", "feedback_date", "feedback_ts"
     )
-    rejected = parsed.filter(F.col("error").isNotNull()).select(
+    rejected = parsed.filter(F.col("error").isNotNull() & (F.col("_task") >= 0)).select(
         "topic", "kafka_partition", "kafka_offset", "broker_ts", "payload", "error"
     )
     return (
