@@ -271,6 +271,13 @@ def blocked_top_k(
     counts = left.agg(F.count(F.lit(1)).alias("n")).crossJoin(right.agg(F.count(F.lit(1)).alias("m"))).first()
     nl = max(1, math.ceil(int(counts["n"]) / rows_per_block))
     nr = max(1, math.ceil(int(counts["m"]) / rows_per_block))
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    # enough block pairs to occupy every core: split the larger side further
+    while nl * nr < cores and (nl < int(counts["n"]) or nr < int(counts["m"])):
+        if int(counts["n"]) / nl >= int(counts["m"]) / nr:
+            nl += 1
+        else:
+            nr += 1
     schema = "side string, a long, b long, vec array<double>, lb int, rb int"
     lrows = left.select(
         F.lit("L").alias("side"), F.col(left_id).cast("long").alias("a"), F.lit(None).cast("long").alias("b"),

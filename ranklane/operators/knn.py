@@ -38,8 +38,12 @@ _CHUNK = 2048
 TIE_DIGITS = 12
 
 
-def _block_count(n_entities: int, n_rows: int, entities_per_block: int, rows_per_block: int) -> int:
-    return max(1, math.ceil(n_entities / entities_per_block), math.ceil(n_rows / rows_per_block))
+def _block_count(n_entities: int, n_rows: int, entities_per_block: int, rows_per_block: int, cores: int = 1) -> int:
+    """Blocks needed to bound each block's entities and rows, and enough block pairs to occupy every core."""
+    nb = max(1, math.ceil(n_entities / entities_per_block), math.ceil(n_rows / rows_per_block))
+    while nb * (nb + 1) // 2 < cores and nb < max(1, n_entities):
+        nb += 1
+    return nb
 
 
 def _pair_top_k(pdf: pd.DataFrame, k: int, scale: float, const: float, kind: str = "cosine") -> pd.DataFrame:
@@ -148,7 +152,8 @@ def centred_cosine_neighbours(
     ``entity_stats`` holds one row per entity with columns ``p``, ``l`` and ``n``
     (the norm, sqrt of inner(e,e)). IDs must be integral.
     """
-    nb = _block_count(n_entities, n_rows, entities_per_block, rows_per_block)
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    nb = _block_count(n_entities, n_rows, entities_per_block, rows_per_block, cores)
     rows = (
         entries.select(
             F.col(entity_col).cast("long").alias("e"),
