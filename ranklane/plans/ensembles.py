@@ -12,7 +12,7 @@ from ranklane.operators import ensemble as ens
 from ranklane.operators import knn
 from ranklane.operators.ratings import current_ratings
 from ranklane.operators.timeseries import threshold_flags
-from ranklane.plans.sqlparts import CURRENT_LISTS_CTE, CURRENT_RATINGS_CTE
+from ranklane.plans.sqlparts import CURRENT_LISTS_CTE
 from ranklane.sources import read_table
 
 # Source order used to break equal confidences and to prioritise sources.

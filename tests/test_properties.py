@@ -215,3 +215,16 @@ def test_merge_sources_reports_unreadable(spark):
     assert sorted((r.item_id, r.genre, r.source_index) for r in merged.collect()) == [(1, "a", 0), (2, None, 2)]
     with pytest.raises(Exception):
         warehouse.merge_sources(spark, [f"{work}/missing"])
+
+
+def test_running_request_metrics_equal_batch(spark, data_root):
+    """The complete-mode stream's newest snapshot equals the batch metrics."""
+    work = tempfile.mkdtemp(prefix="ranklane-metrics-")
+    base = os.path.join(data_root, "sf0.01")
+    query = bus.start_request_metrics(bus.stream_table(spark, base, "request_log"), f"{work}/out", f"{work}/ck", available_now=True)
+    query.awaitTermination()
+    streamed = bus.latest_snapshot(spark, f"{work}/out")
+    batch = bus.request_metrics(spark.read.parquet(os.path.join(base, "request_log.parquet")))
+    cols = ["endpoint", "total_requests", "successes", "failures"]
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
