@@ -29,8 +29,13 @@ def top_k(
 
     The filter sits right next to ``row_number`` so Spark plans a
     ``WindowGroupLimit``: each task keeps only its local top ``k`` per key before
-    the shuffle, so a hot key ships at most ``k`` rows per map task.
+    the shuffle, so a hot key ships at most ``k`` rows per map task. Without a
+    partition key the top ``k`` is an ``orderBy().limit()`` (every task keeps its
+    own top ``k``; only those rows meet in one place), then numbered.
     """
+    if not partition_by:
+        head = df.orderBy(*_cols(order_by)).limit(k)
+        return with_rank(head, [], order_by, rank_col)
     return with_rank(df, partition_by, order_by, rank_col).filter(F.col(rank_col) <= k)
 
 
@@ -91,3 +96,22 @@ def spread_rows(df: DataFrame) -> DataFrame:
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+
+
+def ordered_positions(df: DataFrame, value_col: str, id_col: str, out: str = "position", buckets: int = 64) -> DataFrame:
+    """1-based positions in (value descending, id ascending) order without a global window.
+
+    Rows are cut into value ranges at approximate quantiles (equal values share
+    a range), each range is counted, ranges get offsets from the counts of the
+    ranges above them, and a window inside each range numbers its rows.
+    """
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(F.col(value_col), fractions, 1000).alias("_cuts"))
+    x = F.col(value_col)
+    bucketed = df.crossJoin(F.broadcast(cuts)).withColumn("_b", F.size(F.filter(F.col("_cuts"), lambda c: c < x))).drop("_cuts")
+    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_b").orderBy(x.desc(), F.col(id_col).asc())
+    numbered = bucketed.withColumn("_rn", F.row_number().over(inside))
+    return numbered.join(F.broadcast(offsets), "_b").withColumn(out, F.col("_off") + F.col("_rn")).drop("_b", "_off", "_rn")

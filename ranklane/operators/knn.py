@@ -26,11 +26,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ranklane.functions.frames import top_k
+from ranklane.functions.frames import ordered_positions, top_k
 
 _CHUNK = 2048
 # Scores are ranked on this many decimals so that mathematically equal scores,
@@ -329,12 +329,11 @@ def item_popularity(matrix: DataFrame, user_col: str = "user_id", item_col: str
 def popularity_positions(matrix: DataFrame, user_col: str = "user_id", item_col: str = "item_id") -> DataFrame:
     """Items in popularity order: ``item_id, popularity, position`` (1 = most raters, ties by lower id).
 
-    The position is a global ``row_number`` over the distinct items, one row per
-    catalogue item rather than per rating.
+    Positions come from value-range buckets with offsets (no global window), so
+    no task holds the whole catalogue unless one popularity value does.
     """
     pop = item_popularity(matrix, user_col, item_col)
-    order = Window.orderBy(F.col("popularity").desc(), F.col(item_col).asc())
-    return pop.withColumn("position", F.row_number().over(order))
+    return ordered_positions(pop, "popularity", item_col, "position")
 
 
 def recommend_popular(
