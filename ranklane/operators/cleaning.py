@@ -193,3 +193,27 @@ def zscore_pop(df: DataFrame, col: str, out: str, zero_when_constant: bool = Tru
 
 def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(subset))
+
+
+def scale_by_group(df: DataFrame, col: str, group: str, method: str = "minmax", out: str = "scaled") -> DataFrame:
+    """Min-max, population z-score or first-quartile robust scaling within each group (null-safe key).
+
+    A group whose denominator is 0 keeps its values; null values stay null.
+    """
+    x = F.col(col).cast("double")
+    stats = df.groupBy(F.col(group).alias("_g")).agg(
+        F.min(x).alias("_min"), F.max(x).alias("_max"), F.avg(x).alias("_mean"), F.stddev_pop(x).alias("_sd"),
+        F.expr(f"percentile_disc(0.25) WITHIN GROUP (ORDER BY CAST(`{col}` AS DOUBLE))").alias("_q1"),
+        F.expr(f"percentile_disc(0.75) WITHIN GROUP (ORDER BY CAST(`{col}` AS DOUBLE))").alias("_q3"),
+    )
+    joined = df.join(stats, df[group].eqNullSafe(stats["_g"]), "left")
+    if method == "minmax":
+        num, den = x - F.col("_min"), F.col("_max") - F.col("_min")
+    elif method == "zscore":
+        num, den = x - F.col("_mean"), F.col("_sd")
+    elif method == "robust":
+        num, den = x - F.col("_q1"), F.col("_q3") - F.col("_q1")
+    else:
+        raise ValueError(f"unknown scaling method {method!r}")
+    scaled = F.when(den.isNotNull() & (den != 0), num / den).otherwise(x)
+    return joined.withColumn(out, scaled).drop("_g", "_min", "_max", "_mean", "_sd", "_q1", "_q3")

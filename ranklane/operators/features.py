@@ -119,3 +119,15 @@ def merge_feature_sets(earlier: DataFrame, later: DataFrame, key: str) -> DataFr
             cols.append(F.col(c))
     cols += [F.col(c) for c in later.columns if c != key and c not in shared]
     return joined.select(*cols)
+
+
+def cross_string(a: str | Column, b: str | Column) -> Column:
+    """``a_b`` string cross of two columns (null when either is null)."""
+    return F.concat(_c(a).cast("string"), F.lit("_"), _c(b).cast("string"))
+
+
+def numeric_by_category_map(number: str | Column, category: str | Column, name: str) -> Column:
+    """A one-entry map ``{"<name>_x_<category>": number * length(category)}``; empty when either is null."""
+    key = F.concat(F.lit(f"{name}_x_"), _c(category))
+    value = _c(number).cast("double") * F.length(_c(category))
+    return F.when(key.isNotNull() & value.isNotNull(), F.create_map(key, value)).otherwise(F.create_map().cast("map<string,double>"))

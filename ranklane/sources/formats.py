@@ -60,3 +60,14 @@ def file_inventory(spark: SparkSession, prefix: str) -> DataFrame:
     )
     total = files.agg(F.sum("bytes").alias("total_bytes"), F.count(F.lit(1)).alias("files"))
     return files.crossJoin(F.broadcast(total))
+
+
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str, multiline: bool = True) -> DataFrame:
+    """JSON record arrays (or one record per line with ``multiline=False``) read with an explicit schema."""
+    return spark.read.schema(schema).option("multiLine", multiline).json(path)
+
+
+def keyed_object_rows(df: DataFrame, json_col: str, value_schema: str, key_name: str = "key") -> DataFrame:
+    """Rows from a JSON object keyed by id (``{"<id>": {...}, ...}``): one row per entry with the key as a column."""
+    entries = F.from_json(F.col(json_col), f"map<string,{value_schema}>")
+    return df.select(F.explode(entries).alias(key_name, "_value")).select(key_name, "_value.*")

@@ -228,3 +228,24 @@ def test_running_request_metrics_equal_batch(spark, data_root):
     cols = ["endpoint", "total_requests", "successes", "failures"]
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_grouped_scaling_methods(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", 5.0), ("b", 2.0), ("b", 2.0), (None, 4.0)], "g string, x double")
+    from ranklane.operators.cleaning import scale_by_group
+
+    mm = {(r.g, r.x): r.scaled for r in scale_by_group(df, "x", "g", "minmax").collect()}
+    assert mm[("a", 3.0)] == pytest.approx(0.5) and mm[("b", 2.0)] == 2.0 and mm[(None, 4.0)] == 4.0
+    z = {(r.g, r.x): r.scaled for r in scale_by_group(df, "x", "g", "zscore").collect()}
+    assert z[("a", 5.0)] == pytest.approx(2.0 / np.std([1.0, 3.0, 5.0]))
+    rb = {(r.g, r.x): r.scaled for r in scale_by_group(df, "x", "g", "robust").collect()}
+    assert rb[("a", 5.0)] == pytest.approx((5.0 - 1.0) / (5.0 - 1.0))
+
+
+def test_keyed_json_object_rows(spark):
+    from ranklane.sources.formats import keyed_object_rows
+
+    # made-up profile document keyed by user id
+    doc = spark.createDataFrame([('{"7": {"age": 30, "city": "x"}, "9": {"age": null, "city": "y"}}',)], "doc string")
+    rows = {r.user_id: (r.age, r.city) for r in keyed_object_rows(doc, "doc", "struct<age:int,city:string>", "user_id").collect()}
+    assert rows == {"7": (30, "x"), "9": (None, "y")}
