@@ -2,7 +2,7 @@
 
 Factor tables are ``(id, features ARRAY<DOUBLE>)``. Training steps are joins and
 grouped sums, so they run distributed; each iteration's factors are
-checkpointed to the shared folder to cut lineage. All-pairs scoring (top-N items
+written as tables in the shared folder, which cuts the lineage. All-pairs scoring (top-N items
 per user, similar items) multiplies blocks of factors in NumPy inside
 ``applyInPandas`` and keeps only a top-k per block, never materialising every
 pair as a row.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ranklane.functions.frames import top_k
-from ranklane.session import ensure_checkpoint_dir
+from ranklane.session import ensure_checkpoint_dir, materialize
 
 TIE_DIGITS = 12
 _TWO_53 = float(2**53)
@@ -155,7 +155,7 @@ def train_factors(ratings: DataFrame, cfg: SgdConfig, weight_col: str | None = N
     Returns (user factors, item factors, loss history). Each step joins the
     batch's ratings with both factor tables, computes errors, sums the gradient
     vectors per entity and writes the updated tables through a reliable
-    checkpoint. Pass ``users``/``items`` to warm-start from saved factors.
+    table write. Pass ``users``/``items`` to warm-start from saved factors.
     """
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
@@ -163,11 +163,11 @@ def train_factors(ratings: DataFrame, cfg: SgdConfig, weight_col: str | None = N
         F.col(user_col).alias("u"), F.col(item_col).alias("i"), F.col(rating_col).cast("double").alias("r"),
         (F.col(weight_col).cast("double") if weight_col else F.lit(1.0)).alias("w"),
     ).withColumn("_batch", F.pmod(F.xxhash64("u", "i", F.lit(cfg.seed)), F.lit(cfg.batches)))
-    data = data.checkpoint()
-    P = (users.select(F.col(user_col).alias("u"), "features") if users is not None
-         else init_factors(data.select(F.col("u")), "u", cfg.rank, cfg.seed, cfg.init)).checkpoint()
-    Q = (items.select(F.col(item_col).alias("i"), "features") if items is not None
-         else init_factors(data.select(F.col("i")), "i", cfg.rank, cfg.seed + 1, cfg.init)).checkpoint()
+    data = materialize(data, "sgd_ratings")
+    P = materialize(users.select(F.col(user_col).alias("u"), "features") if users is not None
+                    else init_factors(data.select(F.col("u")), "u", cfg.rank, cfg.seed, cfg.init), "sgd_users")
+    Q = materialize(items.select(F.col(item_col).alias("i"), "features") if items is not None
+                    else init_factors(data.select(F.col("i")), "i", cfg.rank, cfg.seed + 1, cfg.init), "sgd_items")
     lr = cfg.lr
     history = []
     small = 0
@@ -202,7 +202,14 @@ def _step(batch: DataFrame, P: DataFrame, Q: DataFrame, lr: float, reg: float, c
     gi = _sum_vectors(j.withColumn("_gq", F.transform("_p", lambda x: F.col("_e") * x)), "i", "_gq", cfg.rank)
     nu = batch.groupBy("u").agg(F.count(F.lit(1)).alias("_n"))
     ni = batch.groupBy("i").agg(F.count(F.lit(1)).alias("_n"))
-    return _apply(P, gu.join(nu, "u"), "u", lr, reg, cfg).checkpoint(), _apply(Q, gi.join(ni, "i"), "i", lr, reg, cfg).checkpoint()
+    # Both tables are written in one job (tagged rows), then split again.
+    newP = _apply(P, gu.join(nu, "u"), "u", lr, reg, cfg).select(F.lit("u").alias("_side"), F.col("u").alias("_id"), "features")
+    newQ = _apply(Q, gi.join(ni, "i"), "i", lr, reg, cfg).select(F.lit("i").alias("_side"), F.col("i").alias("_id"), "features")
+    both = materialize(newP.unionByName(newQ), "sgd_factors")
+    return (
+        both.filter(F.col("_side") == "u").select(F.col("_id").alias("u"), "features"),
+        both.filter(F.col("_side") == "i").select(F.col("_id").alias("i"), "features"),
+    )
 
 
 def _apply(table: DataFrame, grads: DataFrame, key: str, lr: float, reg: float, cfg: SgdConfig) -> DataFrame:

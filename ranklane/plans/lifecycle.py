@@ -18,7 +18,7 @@ from ranklane.operators.ratings import current_ratings
 from ranklane.operators.warehouse import latest_row_per_key
 from ranklane.plans.exports import assign_split, split_unit
 from ranklane.plans.models import rating_matrix
-from ranklane.session import checkpoint_root, new_output_path
+from ranklane.session import checkpoint_root, materialize, new_output_path
 from ranklane.sources import read_table
 from ranklane.streaming import bus
 
@@ -37,7 +37,7 @@ def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out RMSE of explicit ALS over five rating-level folds, each fitted fresh, with the mean over folds."""
     matrix = rating_matrix(spark, base_dir)
     fold = (split_unit(F.concat_ws(":", "user_id", "item_id"), SEED) * FOLDS).cast("int")
-    data = matrix.withColumn("fold", fold).checkpoint()
+    data = materialize(matrix.withColumn("fold", fold), "cv_folds")
     rows = []
     for k in range(FOLDS):
         model, users, items = fx.fit_als(data.filter(F.col("fold") != k), rank=10, max_iter=10, reg=0.1)
@@ -54,7 +54,7 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     ``is_best`` on the lowest RMSE.
     """
     matrix = rating_matrix(spark, base_dir)
-    split = assign_split(matrix.withColumn("_pair", F.concat_ws(":", "user_id", "item_id")), "_pair").drop("_pair").checkpoint()
+    split = materialize(assign_split(matrix.withColumn("_pair", F.concat_ws(":", "user_id", "item_id")), "_pair").drop("_pair"), "grid_split")
     train = split.filter(F.col("split") == "train").drop("split")
     valid = split.filter(F.col("split") == "validation").drop("split")
     trials = []
@@ -130,8 +130,8 @@ def retrain_on_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     base = current_ratings_with_ids(spark, base_dir)
     split = assign_split(base.withColumn("_pair", F.concat_ws(":", "user_id", "item_id")), "_pair", (("train", 0.8), ("test", 0.2))).drop("_pair")
-    train = split.filter(F.col("split") == "train").drop("split").checkpoint()
-    test = split.filter(F.col("split") == "test").drop("split").select("user_id", "item_id", "rating").checkpoint()
+    train = materialize(split.filter(F.col("split") == "train").drop("split"), "retrain_train")
+    test = materialize(split.filter(F.col("split") == "test").drop("split").select("user_id", "item_id", "rating"), "retrain_test")
     champion, cu, ci = fx.fit_als(train.select("user_id", "item_id", "rating"), rank=10, max_iter=10, reg=0.1)
     out = new_output_path(spark, "retrain_on_feedback")
     decisions = []

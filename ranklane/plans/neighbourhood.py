@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,15 @@ from ranklane.sources import read_table
 
 
 def _matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_ratings(read_table(spark, base_dir, "ratings")).select("user_id", "item_id", "rating")
+    """The current rating matrix, computed once per job.
+
+    Neighbour jobs read the matrix four or five times (sizes, statistics, block
+    products, predictions, the unseen filter). It is persisted (memory, then
+    disk), so the raw ratings are scanned and shuffled once; a lost block is
+    recomputed from its short lineage (one scan and one aggregate).
+    """
+    matrix = current_ratings(read_table(spark, base_dir, "ratings")).select("user_id", "item_id", "rating")
+    return matrix.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def center_ratings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -65,3 +65,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table under the shared folder and return the table read back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the plan once,
+    stores columns, and gives later joins real table statistics. Used for
+    intermediates that a job reads several times and for iterative state.
+    """
+    path = new_output_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
