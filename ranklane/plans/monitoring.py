@@ -31,7 +31,11 @@ FROM request_log GROUP BY endpoint
 
 def windowed_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per one-minute window of request time: throughput, latency, error rate and alert flags."""
-    log = read_table(spark, base_dir, "request_log")
+    return window_alerts(read_table(spark, base_dir, "request_log"))
+
+
+def window_alerts(log: DataFrame) -> DataFrame:
+    """The per-minute alert table of a request log (the raw table or the log a stream appends to)."""
     w = F.window("ts", "1 minute")
     agg = log.groupBy(w.alias("w")).agg(
         F.count(F.lit(1)).alias("requests"),

@@ -148,3 +148,16 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     listing = spark.read.parquet(out)
     newest = listing.groupBy().agg(F.max_by("attempt", F.struct(F.col("batch"), -F.hash("attempt"))).alias("attempt"), F.max("batch").alias("batch"))
     return listing.join(newest, ["batch", "attempt"]).drop("batch", "attempt")
+
+
+def start_range_anomalies(candidates: DataFrame, out: str, checkpoint: str, lo: float = 0.0, hi: float = 5.0,
+                          sources: tuple[str, ...] = ("cf", "mf"), available_now: bool = True) -> StreamingQuery:
+    """Rating-scale candidate scores outside [lo, hi], appended as they arrive (stateless, exactly once)."""
+    flagged = candidates.filter(F.col("source").isin(*sources) & F.col("score").isNotNull() & ((F.col("score") < lo) | (F.col("score") > hi)))
+    return _start(flagged.select("user_id", "item_id", "source", "model_version", "score"), out, checkpoint, available_now)
+
+
+def start_request_log(requests: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """The request log appended to an exactly-once table, partitioned by UTC day, for windowed alerts."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
+    return _start(requests.withColumn("day", day), out, checkpoint, available_now, ["day"])

@@ -249,3 +249,27 @@ def test_keyed_json_object_rows(spark):
     doc = spark.createDataFrame([('{"7": {"age": 30, "city": "x"}, "9": {"age": null, "city": "y"}}',)], "doc string")
     rows = {r.user_id: (r.age, r.city) for r in keyed_object_rows(doc, "doc", "struct<age:int,city:string>", "user_id").collect()}
     assert rows == {"7": (30, "x"), "9": (None, "y")}
+
+
+def test_range_anomalies_stream_equals_batch(spark, data_root):
+    from ranklane.plans import ensembles
+
+    work = tempfile.mkdtemp(prefix="ranklane-anomalies-")
+    base = os.path.join(data_root, "sf0.01")
+    query = bus.start_range_anomalies(bus.stream_table(spark, base, "candidate_scores"), f"{work}/out", f"{work}/ck")
+    query.awaitTermination()
+    streamed = spark.read.parquet(f"{work}/out")
+    batch = ensembles.prediction_range_anomalies(spark, base)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_windowed_alerts_over_streamed_log_equal_batch(spark, data_root):
+    from ranklane.plans import monitoring
+
+    work = tempfile.mkdtemp(prefix="ranklane-alerts-")
+    base = os.path.join(data_root, "sf0.01")
+    query = bus.start_request_log(bus.stream_table(spark, base, "request_log"), f"{work}/log", f"{work}/ck")
+    query.awaitTermination()
+    streamed = monitoring.window_alerts(spark.read.parquet(f"{work}/log"))
+    batch = monitoring.windowed_alerts(spark, base)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
