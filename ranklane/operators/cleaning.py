@@ -217,3 +217,12 @@ def scale_by_group(df: DataFrame, col: str, group: str, method: str = "minmax",
         raise ValueError(f"unknown scaling method {method!r}")
     scaled = F.when(den.isNotNull() & (den != 0), num / den).otherwise(x)
     return joined.withColumn(out, scaled).drop("_g", "_min", "_max", "_mean", "_sd", "_q1", "_q3")
+
+
+def filter_iqr(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose value lies in [q1 - 1.5 IQR, q3 + 1.5 IQR] (interpolated quartiles); null values are kept."""
+    x = F.col(col).cast("double")
+    stats = df.agg(interpolated_quantile(x, 0.25).alias("_q1"), interpolated_quantile(x, 0.75).alias("_q3"))
+    iqr = F.col("_q3") - F.col("_q1")
+    keep = x.isNull() | x.between(F.col("_q1") - 1.5 * iqr, F.col("_q3") + 1.5 * iqr)
+    return df.crossJoin(F.broadcast(stats)).filter(keep).drop("_q1", "_q3")

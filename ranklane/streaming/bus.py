@@ -125,26 +125,44 @@ def request_metrics(requests: DataFrame) -> DataFrame:
     )
 
 
-def start_request_metrics(requests: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Cumulative per-endpoint metrics, re-emitted every minute (complete mode).
+def start_complete_snapshots(aggregated: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Run a streaming aggregate in complete mode, writing each trigger's full table to ``batch=<id>/attempt=<uuid>``.
 
-    Each trigger's full table is written to a new folder
-    ``batch=<id>/attempt=<uuid>``; nothing is ever deleted. A batch replayed
-    after a restart writes an identical table under another attempt, and readers
-    take one attempt of the newest batch.
+    Nothing is ever deleted; read the current table with :func:`latest_snapshot`.
     """
-    metrics = request_metrics(requests)
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(f"{out}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
 
-    writer = metrics.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_snapshot)
+    writer = aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_snapshot)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def start_feedback_stats(feedback: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Running per-user feedback summary (valid rows: count, mean, sample deviation) as complete snapshots."""
+    ok = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull()
+    stats = feedback.filter(ok).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("feedback_count"),
+        F.avg("rating").alias("average_rating"),
+        F.coalesce(F.stddev_samp("rating"), F.lit(0.0)).alias("rating_stddev"),
+    )
+    return start_complete_snapshots(stats, out, checkpoint, available_now)
+
+
+def start_request_metrics(requests: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Cumulative per-endpoint metrics, re-emitted every minute (complete mode).
+
+    Each trigger's full table is written to a new folder
+    ``batch=<id>/attempt=<uuid>``; nothing is ever deleted. A batch replayed
+    after a restart writes an identical table under another attempt, and readers
+    take one attempt of the newest batch.
+    """
+    return start_complete_snapshots(request_metrics(requests), out, checkpoint, available_now)
+
+
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest committed ``batch=<id>`` folder written by :func:`start_request_metrics`."""
+    """The newest committed ``batch=<id>`` folder written by :func:`start_complete_snapshots` (one attempt of it)."""
     listing = spark.read.parquet(out)
     newest = listing.groupBy().agg(F.max_by("attempt", F.struct(F.col("batch"), -F.hash("attempt"))).alias("attempt"), F.max("batch").alias("batch"))
     return listing.join(newest, ["batch", "attempt"]).drop("batch", "attempt")

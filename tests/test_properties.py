@@ -273,3 +273,32 @@ def test_windowed_alerts_over_streamed_log_equal_batch(spark, data_root):
     streamed = monitoring.window_alerts(spark.read.parquet(f"{work}/log"))
     batch = monitoring.windowed_alerts(spark, base)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_exact_size_split(spark):
+    df = spark.range(0, 1003).withColumnRenamed("id", "k")
+    split = exports.exact_size_split(df, "k", 800)
+    counts = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
+    assert counts == {"train": 800, "test": 203}
+    assert exports.exact_size_split(df, "k", 800).exceptAll(split).count() == 0
+
+
+def test_filter_iqr_keeps_nulls(spark):
+    from ranklane.operators.cleaning import filter_iqr
+
+    df = spark.createDataFrame([(float(x),) for x in [1, 2, 3, 4, 100]] + [(None,)], "x double")
+    kept = sorted((r.x is None, r.x or 0) for r in filter_iqr(df, "x").collect())
+    assert kept == [(False, 1.0), (False, 2.0), (False, 3.0), (False, 4.0), (True, 0)]
+
+
+def test_feedback_stats_stream_equals_batch(spark, data_root):
+    from ranklane.plans.feedback_loop import feedback_summary
+
+    work = tempfile.mkdtemp(prefix="ranklane-fbstats-")
+    base = os.path.join(data_root, "sf0.01")
+    query = bus.start_feedback_stats(bus.stream_table(spark, base, "feedback"), f"{work}/out", f"{work}/ck", available_now=True)
+    query.awaitTermination()
+    streamed = bus.latest_snapshot(spark, f"{work}/out").select("user_id", "feedback_count")
+    _, _, batch = feedback_summary(spark.read.parquet(os.path.join(base, "feedback.parquet")))
+    batch = batch.select("user_id", "feedback_count")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
