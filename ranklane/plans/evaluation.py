@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from ranklane.functions.frames import descending_prefix_sums
 from ranklane.operators import evaluation as ev
 from ranklane.operators.ratings import current_ratings
 from ranklane.plans.sqlparts import CF_PAIRS_CTE, CURRENT_RATINGS_CTE, DL_PAIRS_CTE
-from ranklane.session import new_output_path
+from ranklane.session import checkpoint_root
 from ranklane.sources import read_table
 
 CHAMPION_VERSION = "v1.4.0"
@@ -258,8 +261,9 @@ def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One report row per (source, model version): regression metrics always, binary and ROC metrics with two labels.
 
     The rows are appended to a history table under the session's shared folder
-    and the appended rows are returned.
+    (one history per data location) and this run's rows are returned.
     """
+    run_id = uuid.uuid4().hex
     truth = current_ratings(read_table(spark, base_dir, "ratings")).select("user_id", "item_id", F.col("rating").alias("y"))
     scores = read_table(spark, base_dir, "candidate_scores").filter(F.col("score").isNotNull())
     pairs = scores.select("source", "model_version", "user_id", "item_id", F.col("score").alias("p")).join(
@@ -300,7 +304,8 @@ def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(two & (tp + fn > 0), tp / (tp + fn)).alias("recall"),
         F.when(two, F.col("_num") / (F.col("_P") * F.col("_N"))).alias("auc"),
         F.current_timestamp().alias("evaluated_at"),
+        F.lit(run_id).alias("run_id"),
     )
-    history = new_output_path(spark, "evaluation_history")
+    history = f"{checkpoint_root(spark)}/ranklane/history/evaluation_report/{hashlib.sha1(base_dir.encode()).hexdigest()[:16]}"
     out.write.mode("append").parquet(history)
-    return spark.read.parquet(history)
+    return spark.read.parquet(history).filter(F.col("run_id") == run_id)
