@@ -138,3 +138,19 @@ SELECT r.user_id, r.recent_count, r.feedback_score, p.prior,
        CASE WHEN p.prior IS NULL THEN r.feedback_score ELSE 0.7 * r.feedback_score + 0.3 * p.prior END AS blended
 FROM r LEFT JOIN p USING (user_id)
 """
+
+
+def feedback_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user with valid rating feedback: count, mean and sample deviation (0.0 for one rating), plus the user total."""
+    _, _, summary = feedback_summary(read_table(spark, base_dir, "feedback"))
+    total = summary.agg(F.count(F.lit(1)).alias("total_users"))
+    return summary.crossJoin(F.broadcast(total)).select("user_id", "feedback_count", "average_rating", "rating_stddev", "total_users")
+
+
+FEEDBACK_STATS_SQL = """
+WITH s AS (
+  SELECT user_id, count(*) AS feedback_count, avg(rating) AS average_rating, coalesce(stddev_samp(rating), 0.0) AS rating_stddev
+  FROM feedback WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL GROUP BY user_id
+)
+SELECT s.*, (SELECT count(*) FROM s) AS total_users FROM s
+"""

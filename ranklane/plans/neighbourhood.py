@@ -232,3 +232,13 @@ best AS (
 cold AS (SELECT DISTINCT user_id FROM shoppers WHERE user_id NOT IN (SELECT user_id FROM r))
 SELECT cold.user_id, best.item_id, best.score, CAST(best.rank AS INTEGER) AS rank FROM cold CROSS JOIN best
 """
+
+
+def item_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct raters per item in the current rating matrix."""
+    return knn.item_popularity(_matrix(spark, base_dir))
+
+
+ITEM_POPULARITY_SQL = "WITH " + CURRENT_RATINGS_CTE + """
+SELECT item_id, count(DISTINCT user_id) AS popularity FROM r GROUP BY item_id
+"""

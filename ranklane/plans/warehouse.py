@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ranklane.functions.exprs import utc_date
+from ranklane.functions.frames import top_k
 from ranklane.operators import warehouse as wh
 from ranklane.session import new_output_path
 from ranklane.sources import read_table
@@ -374,3 +375,17 @@ SELECT r.rating_id, r.user_id, r.item_id, CAST(r.rating AS DOUBLE) AS rating, ca
        CAST(cat.price AS DOUBLE) AS price
 FROM (SELECT DISTINCT * FROM ratings) r JOIN cat USING (item_id)
 """
+
+
+def dearest_items_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten dearest product rows per raw category value (null price last; ties by lower item id, then later update)."""
+    products = read_table(spark, base_dir, "products").select("category", "item_id", F.col("price").cast("double"), "updated_at")
+    order = [F.col("price").desc_nulls_last(), F.col("item_id").asc(), F.col("updated_at").desc_nulls_last()]
+    return top_k(products, ["category"], order, 10).select("category", "item_id", "price", "updated_at", F.col("rank").cast("int"))
+
+
+DEAREST_ITEMS_PER_CATEGORY_SQL = """
+SELECT category, item_id, CAST(price AS DOUBLE) AS price, updated_at,
+       CAST(row_number() OVER (PARTITION BY category ORDER BY price DESC NULLS LAST, item_id, updated_at DESC NULLS LAST) AS INTEGER) AS rank
+FROM products QUALIFY rank <= 10
+"""
