@@ -46,7 +46,8 @@ def _block_count(n_entities: int, n_rows: int, entities_per_block: int, rows_per
     return nb
 
 
-def _pair_top_k(pdf: pd.DataFrame, k: int, scale: float, const: float, kind: str = "cosine") -> pd.DataFrame:
+def _pair_top_k(pdf: pd.DataFrame, k: int, scale: float, const: float, kind: str = "cosine",
+                candidates: str = "co_rated") -> pd.DataFrame:
     """Best k partners per entity within one block pair.
 
     ``kind`` "cosine": inner / (n_a n_b) with inner = dot + scale p_a p_b + l_a + l_b + const.
@@ -104,7 +105,9 @@ def _pair_top_k(pdf: pd.DataFrame, k: int, scale: float, const: float, kind: str
         else:
             inner = dot + scale * np.outer(a_p, b_p) + a_l[:, None] + b_l[None, :] + const
             sim = inner / np.outer(a_n, b_n)
-            ok = common & (np.outer(a_n, b_n) > 0) & np.isfinite(sim) & (sim > 0)
+            ok = (np.outer(a_n, b_n) > 0) & np.isfinite(sim)
+            if candidates != "all":
+                ok &= common & (sim > 0)
     ok &= a_ids[:, None] != b_ids[None, :]
 
     def best(src_ids, dst_ids, s, mask):
@@ -142,12 +145,16 @@ def centred_cosine_neighbours(
     rows_per_block: int = 500_000,
     kind: str = "cosine",
     dim_type: str | None = "long",
+    candidates: str = "co_rated",
 ) -> DataFrame:
     """Top-k neighbours by inner(e,f) / (n_e n_f), inner = dot + scale*p_e*p_f + l_e + l_f + const.
 
     With ``kind="jaccard"`` the values are set memberships and the score is
     |common| / |union|; ``n`` is then the set size. ``dim_type`` None keeps the
-    dimension column's own type (string tags, for example).
+    dimension column's own type (string tags, for example). ``candidates="all"``
+    scores every pair of entities, negative similarities included, instead of
+    co-rated pairs with positive similarity. An entity with no row in a block
+    is still scored there (its vector is all zeros inside that block).
 
     ``entity_stats`` holds one row per entity with columns ``p``, ``l`` and ``n``
     (the norm, sqrt of inner(e,e)). IDs must be integral.
@@ -174,7 +181,7 @@ def centred_cosine_neighbours(
             T.StructField("s", T.DoubleType()),
         ]
     )
-    partial = rows.groupBy("lo", "hi").applyInPandas(lambda pdf: _pair_top_k(pdf, k, scale, const, kind), schema)
+    partial = rows.groupBy("lo", "hi").applyInPandas(lambda pdf: _pair_top_k(pdf, k, scale, const, kind, candidates), schema)
     best = top_k(partial, ["e"], [F.round("s", TIE_DIGITS).desc(), F.col("f").asc()], k)
     return best.select(
         F.col("e").alias(out_entity),
@@ -200,8 +207,12 @@ def user_neighbours(
     item_col: str = "item_id",
     rating_col: str = "rating",
     entities_per_block: int = 2000,
+    candidates: str = "co_rated",
 ) -> DataFrame:
-    """Top-k users per user by centred cosine: ``user_id, neighbor_id, similarity, rank``."""
+    """Top-k users per user by centred cosine: ``user_id, neighbor_id, similarity, rank``.
+
+    ``candidates="all"`` keeps the best k among all other users, negative similarities included.
+    """
     n_rows, n_users, n_items = _sizes(matrix, user_col, item_col)
     m = float(max(n_items, 1))
     stats = matrix.groupBy(user_col).agg(
@@ -217,7 +228,7 @@ def user_neighbours(
     )
     return centred_cosine_neighbours(
         matrix, user_col, item_col, rating_col, stats, -m, 0.0, k, n_users, n_rows, user_col, "neighbor_id",
-        entities_per_block=entities_per_block,
+        entities_per_block=entities_per_block, candidates=candidates,
     )
 
 

@@ -133,3 +133,11 @@ def test_equal_width_bins_right_closed(spark):
     assert rows[0.0].x_bin == 1 and rows[2.0].x_bin == 1 and rows[2.5].x_bin == 2 and rows[10.0].x_bin == 5
     assert rows[2.5].bin_lower == pytest.approx(2.0) and rows[2.5].bin_upper == pytest.approx(4.0)
     assert rows[None].x_bin is None
+
+
+def test_all_candidates_mode_keeps_negative_neighbours(demo):
+    nb = knn.user_neighbours(demo, k=2, candidates="all")
+    user0 = {r.neighbor_id: r.similarity for r in nb.filter("user_id = 0").collect()}
+    assert user0 == pytest.approx({2: 0.119183, 3: -0.245855}, abs=1e-6)
+    scores = {(r.user_id, r.item_id): r.score for r in knn.user_knn_scores(nb, demo).collect()}
+    assert scores[(0, 1)] == pytest.approx(-2.020518, abs=1e-6)
