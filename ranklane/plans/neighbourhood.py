@@ -242,3 +242,27 @@ def item_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
 ITEM_POPULARITY_SQL = "WITH " + CURRENT_RATINGS_CTE + """
 SELECT item_id, count(DISTINCT user_id) AS popularity FROM r GROUP BY item_id
 """
+
+
+def user_knn_all_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five unseen items per user from the five most similar users among all users, negative similarities included."""
+    matrix = _matrix(spark, base_dir)
+    neighbours = knn.user_neighbours(matrix, k=5, candidates="all")
+    return knn.recommend_unseen(knn.user_knn_scores(neighbours, matrix), matrix, n=5)
+
+
+USER_KNN_ALL_CANDIDATES_SQL = "WITH " + CURRENT_RATINGS_CTE + """,
+mm AS (SELECT CAST(count(DISTINCT item_id) AS DOUBLE) AS m FROM r),
+us AS (SELECT user_id, sum(rating) / (SELECT m FROM mm) AS mu, sum(rating * rating) AS sq FROM r GROUP BY user_id),
+un AS (SELECT us.user_id, us.mu, us.sq - mm.m * us.mu * us.mu AS g FROM us, mm WHERE us.sq - mm.m * us.mu * us.mu > 0),
+dots AS (
+  SELECT a.user_id AS u, b.user_id AS v, sum(a.rating * b.rating) AS dot
+  FROM r a JOIN r b ON a.item_id = b.item_id AND a.user_id <> b.user_id GROUP BY 1, 2
+),
+sims AS (
+  SELECT x.user_id AS u, y.user_id AS v, (coalesce(d.dot, 0) - mm.m * x.mu * y.mu) / sqrt(x.g * y.g) AS sim
+  FROM un x JOIN un y ON x.user_id <> y.user_id CROSS JOIN mm LEFT JOIN dots d ON d.u = x.user_id AND d.v = y.user_id
+),
+nb AS (
+  SELECT u, v, sim, row_number() OVER (PARTITION BY u ORDER BY round(sim, 12) DESC, v) AS rk FROM sims QUALIFY rk <= 5
+)""" + _USER_KNN_BODY
