@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements of several queries."""
+"""SQL fragments shared by the expected-result statements of several queries."""
 
 # The rating matrix: in-range ratings, latest write per (user, item).
 CURRENT_RATINGS_CTE = """

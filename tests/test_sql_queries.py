@@ -1,4 +1,4 @@
-"""Every plan query that has reference SQL must match DuckDB on the same tables."""
+"""Every plan query that has expected-result SQL must match DuckDB on the same tables."""
 
 import importlib
 import pkgutil
@@ -25,11 +25,11 @@ PAIRS = _pairs()
 
 
 @pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_query_matches_reference_sql(spark, sf_small, name, fn, sql):
+def test_query_matches_sql(spark, sf_small, name, fn, sql):
     assert_same(fn(spark, sf_small), sf_small, sql)
 
 
 @pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name, fn, sql):
+def test_query_matches_sql_on_odd_rows(spark, data_root, name, fn, sql):
     odd = f"{data_root}/odd"
     assert_same(fn(spark, odd), odd, sql)
