@@ -302,3 +302,13 @@ def test_feedback_stats_stream_equals_batch(spark, data_root):
     _, _, batch = feedback_summary(spark.read.parquet(os.path.join(base, "feedback.parquet")))
     batch = batch.select("user_id", "feedback_count")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_recommended_conf_scales_with_input():
+    from ranklane.session import recommended_conf
+
+    small = recommended_conf(10 * 1024**3, 4, 10)
+    huge = recommended_conf(100 * 1024**4, 8, 1000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 120
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
