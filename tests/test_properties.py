@@ -312,3 +312,21 @@ def test_recommended_conf_scales_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 120
     assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_latest_by_matches_pandas(spark):
+    """Latest row per key (ties on time broken by the higher id) checked with pandas on random rows."""
+    import pandas as pd
+    from ranklane.functions.frames import latest_by
+
+    rng = np.random.default_rng(11)
+    n = 500
+    pdf = pd.DataFrame({
+        "k": rng.integers(0, 40, n), "t": rng.integers(0, 5, n), "id": rng.permutation(n), "v": rng.normal(size=n),
+    })
+    df = spark.createDataFrame(pdf)
+    got = {r.k: (r.t, r.id, r.v) for r in latest_by(df, ["k"], ["t", "id"], ["t", "id", "v"]).collect()}
+    want = pdf.sort_values(["k", "t", "id"]).groupby("k").tail(1)
+    assert len(got) == len(want)
+    for row in want.itertuples():
+        assert got[row.k][:2] == (row.t, row.id) and got[row.k][2] == pytest.approx(row.v)
