@@ -1,0 +1 @@
+"""DataFrame operators: each takes and returns DataFrames, with column names as arguments."""
