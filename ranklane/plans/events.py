@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ranklane.functions.exprs import parse_utc
 from ranklane.functions.frames import spread_rows
 from ranklane.operators import events as ev
-from ranklane.session import new_output_path
+from ranklane.session import materialize, new_output_path
 from ranklane.sources import read_table
 
 FEEDBACK_TOPIC = "feedback-topic"
@@ -20,17 +20,24 @@ def bus_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 INTERACTION_TOPIC = "interaction-topic"
 
 
-def route_events(spark: SparkSession, messages: DataFrame, out: str) -> None:
-    """Write valid events partitioned by route and rejects, with their raw payload, to a dead-letter table."""
-    ev.valid_events(messages).drop("error").write.mode("errorifexists").partitionBy("route").parquet(f"{out}/events")
-    ev.rejected_events(messages).select(
+def route_events(spark: SparkSession, messages: DataFrame, out: str) -> DataFrame:
+    """Validate once, then write valid events partitioned by route and rejects with their raw payload.
+
+    The checked messages are written once as a table, and both outputs (and
+    the returned routing table) read that table, so each payload is parsed once.
+    Layout: ``<out>/events/route=<type>/`` and ``<out>/dead_letter/``.
+    """
+    checked = materialize(ev.validate_envelopes(messages).drop("_task"), "checked_messages")
+    checked.filter(F.col("error").isNull()).drop("error", "payload").write.mode("errorifexists").partitionBy("route").parquet(f"{out}/events")
+    checked.filter(F.col("error").isNotNull()).select(
         "topic", "kafka_partition", "kafka_offset", "broker_ts", "payload", "error"
     ).write.mode("errorifexists").parquet(f"{out}/dead_letter")
+    return checked
 
 
 def event_validation_routing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every bus message checked against the event envelope schema, with its route or the first failing check."""
-    checked = ev.validate_envelopes(bus_messages(spark, base_dir))
+    """Every bus message checked against the event envelope schema, routed to its event type or the dead-letter table."""
+    checked = route_events(spark, bus_messages(spark, base_dir), new_output_path(spark, "event_routing"))
     return checked.select("topic", "kafka_partition", "kafka_offset", "event_id", "event_type", "route", "error")
 
 

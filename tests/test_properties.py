@@ -330,3 +330,17 @@ def test_latest_by_matches_pandas(spark):
     assert len(got) == len(want)
     for row in want.itertuples():
         assert got[row.k][:2] == (row.t, row.id) and got[row.k][2] == pytest.approx(row.v)
+
+
+def test_routing_tables_cover_every_message(spark, data_root):
+    from ranklane.plans import events
+
+    base = os.path.join(data_root, "sf0.01")
+    out = tempfile.mkdtemp(prefix="ranklane-routing-") + "/run"
+    checked = events.route_events(spark, spark.read.parquet(os.path.join(base, "bus_messages.parquet")), out)
+    routed = spark.read.parquet(f"{out}/events")
+    dead = spark.read.parquet(f"{out}/dead_letter")
+    total = spark.read.parquet(os.path.join(base, "bus_messages.parquet")).count()
+    assert routed.count() + dead.count() == total == checked.count()
+    assert {r.route for r in routed.select("route").distinct().collect()} <= {"interaction", "feedback", "recommendation"}
+    assert dead.filter(F.col("payload").isNull() | F.col("error").isNull()).count() == 0
