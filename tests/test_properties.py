@@ -344,3 +344,19 @@ def test_routing_tables_cover_every_message(spark, data_root):
     assert routed.count() + dead.count() == total == checked.count()
     assert {r.route for r in routed.select("route").distinct().collect()} <= {"interaction", "feedback", "recommendation"}
     assert dead.filter(F.col("payload").isNull() | F.col("error").isNull()).count() == 0
+
+
+def test_streamed_event_log_dedups_like_batch(spark, data_root):
+    from ranklane.operators.events import first_copies
+    from ranklane.plans import events
+
+    work = tempfile.mkdtemp(prefix="ranklane-eventlog-")
+    base = os.path.join(data_root, "sf0.01")
+    query = bus.start_event_log(bus.stream_table(spark, base, "bus_messages"), f"{work}/log", f"{work}/ck")
+    query.awaitTermination()
+    log = spark.read.parquet(f"{work}/log").select(
+        "event_id", "event_type", "user_id", "item_id", "event_ts", "broker_ts", "topic", "kafka_partition", "kafka_offset"
+    )
+    streamed = first_copies(log).select("event_id", "event_type", "user_id", "item_id", "event_ts", "broker_ts", "copies")
+    batch = events.deduplicate_events(spark, base)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
