@@ -228,7 +228,7 @@ def normalise(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("features", F.when(norm > 0, F.transform("features", lambda x: x / norm)).otherwise(F.col("features")))
 
 
-def _block_top_k(pdf: pd.DataFrame, k: int, include_self: bool) -> pd.DataFrame:
+def _block_top_k(pdf: pd.DataFrame, k: int | None, include_self: bool, threshold: float | None = None) -> pd.DataFrame:
     left = pdf[pdf["side"] == "L"]
     right = pdf[pdf["side"] == "R"]
     empty = pd.DataFrame({"a": pd.Series(dtype="int64"), "b": pd.Series(dtype="int64"), "s": pd.Series(dtype="float64")})
@@ -248,9 +248,13 @@ def _block_top_k(pdf: pd.DataFrame, k: int, include_self: bool) -> pd.DataFrame:
         mask[lpos[ex["a"]].to_numpy(), rpos[ex["b"]].to_numpy()] = False
     if not include_self:
         mask &= la[:, None] != ra[None, :]
+    if threshold is not None:
+        mask &= scores > threshold
     rows, cols = np.nonzero(mask)
     frame = pd.DataFrame({"a": la[rows], "b": ra[cols], "s": scores[rows, cols]})
     frame["_key"] = np.round(frame["s"].to_numpy(), TIE_DIGITS)
+    if k is None:
+        return frame[["a", "b", "s"]]
     frame = frame.sort_values(["a", "_key", "b"], ascending=[True, False, True], kind="mergesort")
     return frame.groupby("a", sort=False).head(k)[["a", "b", "s"]]
 
@@ -266,9 +270,13 @@ def blocked_top_k(
     exclude: DataFrame | None = None,
     include_self: bool = True,
     rows_per_block: int = 20_000,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Top-k right rows per left row by dot product of their ``features`` vectors.
 
+    With ``k=None`` and a ``threshold``, every pair scoring above the threshold
+    is returned instead (``rank`` is then null).
+
     Both sides are hashed into blocks; every (left block, right block) pair is
     multiplied in NumPy and keeps its own top-k per left row, and a final
     ``WindowGroupLimit`` merges the per-block winners. ``exclude`` holds
@@ -306,7 +314,10 @@ def blocked_top_k(
         )
         rows = rows.unionByName(xrows)
     out_schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType()), T.StructField("s", T.DoubleType())])
-    partial = rows.groupBy("lb", "rb").applyInPandas(lambda pdf: _block_top_k(pdf, k, include_self), out_schema)
+    partial = rows.groupBy("lb", "rb").applyInPandas(lambda pdf: _block_top_k(pdf, k, include_self, threshold), out_schema)
+    if k is None:
+        return partial.select(F.col("a").alias(out_left), F.col("b").alias(out_right), F.col("s").alias("score"),
+                              F.lit(None).cast("int").alias("rank"))
     best = top_k(partial, ["a"], [F.round("s", TIE_DIGITS).desc(), F.col("b").asc()], k)
     return best.select(F.col("a").alias(out_left), F.col("b").alias(out_right), F.col("s").alias("score"), F.col("rank").cast("int"))
 

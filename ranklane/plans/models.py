@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ranklane.functions.frames import spread_rows, top_k
 from ranklane.operators import factors as fx
 from ranklane.operators.ratings import current_ratings
+from ranklane.operators.warehouse import latest_row_per_key
 from ranklane.plans.exports import assign_split
 from ranklane.session import new_output_path
 from ranklane.sources import read_table
@@ -216,3 +217,35 @@ def export_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     users = spark.read.parquet(f"{out}/user_embeddings").select(F.lit("user").alias("entity"), F.col("user_id").alias("id"), "features")
     items = spark.read.parquet(f"{out}/item_embeddings").select(F.lit("item").alias("entity"), F.col("item_id").alias("id"), "features")
     return users.unionByName(items)
+
+
+def _mean_vector(rank: int) -> list:
+    """Aggregates averaging each position of ``features`` into ``_f0`` .. ``_f<rank-1>``."""
+    return [F.avg(F.col("features")[k]).alias(f"_f{k}") for k in range(rank)]
+
+
+def _vector(rank: int):
+    return F.array(*[F.col(f"_f{k}") for k in range(rank)])
+
+
+def cold_start_new_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For catalogue items nobody has rated, the users whose predicted rating is above the global mean.
+
+    A new item gets the mean learned vector of the rated items in its category
+    (the mean of all item vectors when its category has none). Every
+    (user, new item) score is computed in blocks and kept when it exceeds the
+    mean rating; nothing is capped.
+    """
+    matrix, uf, itf = _als_factors(spark, base_dir)
+    catalog = latest_row_per_key(read_table(spark, base_dir, "products").select("item_id", "category_id", "updated_at"), "item_id", ["updated_at"])
+    new_items = catalog.join(matrix.select("item_id").distinct(), "item_id", "left_anti")
+    rated = itf.join(catalog, "item_id")
+    rank = 10
+    by_cat = rated.groupBy("category_id").agg(*_mean_vector(rank)).select("category_id", _vector(rank).alias("_cat"))
+    overall = itf.agg(*_mean_vector(rank)).select(_vector(rank).alias("_all"))
+    vectors = new_items.join(by_cat, "category_id", "left").crossJoin(F.broadcast(overall)).select(
+        "item_id", F.coalesce("_cat", "_all").alias("features")
+    )
+    mu = float(matrix.agg(F.avg("rating")).first()[0])
+    pairs = fx.blocked_top_k(vectors, uf, None, "item_id", "user_id", "item_id", "user_id", threshold=mu)
+    return pairs.select("item_id", "user_id", F.col("score").alias("predicted_rating"))

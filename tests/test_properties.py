@@ -360,3 +360,15 @@ def test_streamed_event_log_dedups_like_batch(spark, data_root):
     streamed = first_copies(log).select("event_id", "event_type", "user_id", "item_id", "event_ts", "broker_ts", "copies")
     batch = events.deduplicate_events(spark, base)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_blocked_threshold_matches_brute_force(spark):
+    rng = np.random.default_rng(2)
+    left = [(int(i), rng.normal(size=3).tolist()) for i in range(11)]
+    right = [(int(j) + 100, rng.normal(size=3).tolist()) for j in range(29)]
+    got = fx.blocked_top_k(
+        spark.createDataFrame(left, "a long, features array<double>"), spark.createDataFrame(right, "b long, features array<double>"),
+        None, "a", "b", "a", "b", threshold=0.5, rows_per_block=4,
+    ).collect()
+    want = {(i, j) for i, u in left for j, v in right if float(np.dot(u, v)) > 0.5}
+    assert {(r.a, r.b) for r in got} == want
