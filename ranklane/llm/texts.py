@@ -50,7 +50,7 @@ class Texts:
         return Texts(np.frombuffer(b"".join(raw), np.uint8), np.concatenate([[0], np.cumsum([len(r) for r in raw], dtype=np.int64)]).astype(np.int64))
 
 
-def _slices(column: pa.Array, most: int) -> Iterator[tuple[int, int, Texts]]:
+def slices(column: pa.Array, most: int) -> Iterator[tuple[int, int, Texts]]:
     column = column.fill_null("").cast(pa.large_string())
     _, at, data = column.buffers()
     offsets = np.frombuffer(at, np.int64)[column.offset : column.offset + len(column) + 1]
@@ -77,7 +77,7 @@ def map_texts(df: DataFrame, text: str | Column, keep: Sequence[str], fields: Se
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for first, last, texts in _slices(batch.column(batch.num_columns - 1), slice_bytes):
+            for first, last, texts in slices(batch.column(batch.num_columns - 1), slice_bytes):
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(texts)]
                 yield pa.RecordBatch.from_arrays([*[batch.column(i).slice(first, last - first) for i in range(len(keep))], *made], names=names)
 
