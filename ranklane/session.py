@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 import tempfile
 import uuid
 
@@ -55,10 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, under the shared folder, for one job's written tables."""
     root = checkpoint_root(spark)
-    path = f"{root}/ranklane/{name}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return f"{root}/ranklane/{name}/{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
