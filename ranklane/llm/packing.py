@@ -9,6 +9,7 @@ several pieces; a sequence's boundary records are its pieces.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterator, Sequence
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from ranklane.llm.texts import Texts, map_texts
+from ranklane.llm.texts import Texts, map_texts, trim
 from ranklane.session import materialize
 from ranklane.sources.tables import read_table
 
@@ -42,11 +43,25 @@ class WordEncoder:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        #: Ids that close a word, if the vocabulary marks them.
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix := json.loads(tokenizer)["model"].get("end_of_word_suffix"):
+            self.closes[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {b"": b""}
 
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """Packed ids of each word. Words of letters go as one text, cut where a word closes."""
+        text = b" ".join(words).decode()
+        if self.closes.any() and text.replace(" ", "").isalpha():
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            ends = [0, *(self.kind.itemsize * (np.flatnonzero(self.closes[ids]) + 1)).tolist()]
+            if len(ends) == len(words) + 1:
+                flat = ids.astype(self.kind).tobytes()
+                return [flat[a:b] for a, b in zip(ends, ends[1:])]
+        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+
     def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known = {b"": b""}
+        trim(self.known, REMEMBERED)
         whole, parts = set(), []
         for w in words - self.known.keys():
             core = w.rstrip(_MARKS)
@@ -55,9 +70,12 @@ class WordEncoder:
                 whole.update((core, w[len(core) :]))
             else:
                 whole.add(w)
-        new = list(whole - self.known.keys())
-        for w, e in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, self.kind).tobytes()
+        letters, others = [], []
+        for w in whole - self.known.keys():
+            (letters if w.decode().isalpha() else others).append(w)
+        for new in (letters, others):
+            for k in range(0, len(new), 1000):
+                self.known.update(zip(new[k : k + 1000], self._ids(new[k : k + 1000])))
         for w, core, marks in parts:
             self.known[w] = self.known[core] + self.known[marks]
 

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 from sentencepiece import SentencePieceProcessor
 
-from ranklane.llm.texts import Texts, map_texts, mix
+from ranklane.llm.texts import Texts, map_texts, mix, trim
 from ranklane.sources.tables import read_table
 
 SPACE = "▁"
 #: Words whose ids a Python worker remembers, at about 200 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 #: Longer words are first cut between characters that no piece holds side by side.
 LONG = 24
 _MARKS = ".,;:!?#$%&*|"
@@ -238,8 +238,8 @@ class PieceEncoder:
                 split.append([c[1:] for c in re.findall(" +[^ ]*", " " + t)])
             else:
                 split.append(t.split(" ") if t else [])
-        if len(self.known) > REMEMBERED:
-            self.known, self.parts = {}, {}
+        trim(self.known, REMEMBERED)
+        trim(self.parts, REMEMBERED)
         self._learn(list(set().union(*split) - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
@@ -261,7 +261,7 @@ def encode_pieces(df: DataFrame, model_file: str, text: str | Column = "text", k
             _ENCODERS[model_file] = PieceEncoder(vocabulary.value)
         return lambda texts: [_lists(_ENCODERS[model_file].encode(texts.as_strings()))]
 
-    return map_texts(df, text, keep, [StructField("ids", ArrayType(IntegerType()))], start, slice_bytes=4 << 20)
+    return map_texts(df, text, keep, [StructField("ids", ArrayType(IntegerType()))], start, slice_bytes=2 << 20)
 
 
 def decode_pieces(df: DataFrame, model_file: str, ids: str = "ids", keep: Sequence[str] = ("doc_id",)) -> DataFrame:

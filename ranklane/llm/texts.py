@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,13 @@ def map_texts(df: DataFrame, text: str | Column, keep: Sequence[str], fields: Se
     return source.mapInArrow(run, schema)
 
 
+def trim(known: dict, most: int) -> None:
+    """Keep a memory of words bounded: beyond ``most`` the later half goes, since frequent words are met first."""
+    if len(known) > most:
+        for key in list(islice(known, most // 2, None)):
+            del known[key]
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
     if len(_POWERS.get(0, ())) < n:

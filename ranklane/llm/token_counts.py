@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from ranklane.llm.texts import Texts, map_texts
+from ranklane.llm.texts import Texts, map_texts, trim
 from ranklane.sources.tables import read_table
 
 #: How byte-level BPE splits a text before merging: contractions, letters, digits, other marks, white space.
@@ -99,8 +99,7 @@ class MergeTable:
 
     def _learn(self, known: dict[str, int], pieces: set[str], before: str) -> None:
         """Count the tokens of pieces not seen so far, each with ``before`` in front."""
-        if len(known) > REMEMBERED:
-            known.clear()
+        trim(known, REMEMBERED)
         new = list(pieces - known.keys())
         words = [_WORDS(before + p) for p in new]
         number = {w: k for k, w in enumerate(set().union(*words))}
