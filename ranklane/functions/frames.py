@@ -73,7 +73,7 @@ def descending_prefix_sums(
     x = F.col(order_col)
     cut_agg = F.percentile_approx(x, fractions, 1000).alias("_cuts")
     cuts = df.groupBy(*groups).agg(cut_agg) if groups else df.agg(cut_agg)
-    joined = df.join(F.broadcast(cuts), groups) if groups else df.crossJoin(F.broadcast(cuts))
+    joined = df.join(cuts, groups) if groups else df.crossJoin(F.broadcast(cuts))
     bucketed = joined.withColumn("_b", F.size(F.filter(F.col("_cuts"), lambda c: c < x))).drop("_cuts")
     totals = bucketed.groupBy(*groups, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     above = Window.partitionBy(*groups).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)

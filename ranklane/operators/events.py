@@ -82,7 +82,7 @@ def validate_envelopes(messages: DataFrame, payload: str = "payload") -> DataFra
         "_item": _string(v, "$.metadata.item_id"),
         "_rec": _string(v, "$.metadata.recommendation_id"),
         "_items_t": _type_of(v, "$.metadata.recommendation_items"),
-        "_items": F.variant_get(v, "$.metadata.recommendation_items", "array<string>"),
+        "_items": F.try_variant_get(v, "$.metadata.recommendation_items", "array<string>"),
     }
     for k in ("interaction_type", "item_id", "feedback_text", "recommendation_id"):
         fields[f"_t_{k}"] = _type_of(v, f"$.metadata.{k}")

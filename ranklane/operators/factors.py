@@ -355,7 +355,8 @@ def apply_factor_changes(factors: DataFrame, changes: DataFrame, id_col: str, ra
 
     ``op`` is 'insert' (only for new ids), 'replace' (only for existing ids) or
     'delete'. Changes whose vector length is not ``rank`` or whose op does not
-    fit are returned as rejects with a reason. Ids are never renumbered.
+    fit are returned as rejects with a reason. Ids are never renumbered. Of
+    several changes to one id a delete wins over a replacement, and one row is left.
     """
     existing = factors.select(id_col).withColumn("_exists", F.lit(True))
     c = changes.join(existing, id_col, "left")
@@ -369,5 +370,6 @@ def apply_factor_changes(factors: DataFrame, changes: DataFrame, id_col: str, ra
     good = checked.filter(F.col("reason").isNull())
     rejects = checked.filter(F.col("reason").isNotNull()).select("op", id_col, "features", "reason")
     kept = factors.join(good.select(id_col), id_col, "left_anti")
-    added = good.filter(F.col("op") != "delete").select(id_col, "features")
+    last = good.groupBy(id_col).agg(F.min_by(F.struct("op", "features"), F.struct("op", "features")).alias("_last"))
+    added = last.select(id_col, "_last.*").filter(F.col("op") != "delete").select(id_col, "features")
     return kept.unionByName(added), rejects

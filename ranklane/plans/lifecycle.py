@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ranklane.functions.frames import latest_by
 from ranklane.operators import factors as fx
 from ranklane.operators import knn
-from ranklane.operators.ensemble import current_lists
 from ranklane.operators.events import valid_events
 from ranklane.operators.ratings import current_ratings
 from ranklane.operators.warehouse import latest_row_per_key
@@ -203,28 +202,26 @@ def continue_training(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score each /predict request's user against the items of their current collaborative list.
+    """Score every scoring request's user against the items listed for them, with one model.
 
-    Pairs with a null or negative id are rejected with a reason; accepted pairs
-    get the factor-model score, the model version and the request metadata.
+    A request asks for each distinct item that any source lists for its user, or
+    for one null item. Pairs with a null or negative id are rejected. Users or
+    items without ratings get the item's mean rating, or else the mean of all.
     """
     matrix = rating_matrix(spark, base_dir)
     model, users, items = fx.fit_als(matrix, rank=10, max_iter=10, reg=0.1)
     uf, itf = fx.als_factor_tables(model, users, items)
-    requests = read_table(spark, base_dir, "request_log").filter(F.col("endpoint") == "/predict")
-    lists = current_lists(read_table(spark, base_dir, "candidate_scores")).filter(F.col("source") == "cf").select("user_id", "item_id")
-    pairs = requests.join(lists, "user_id", "left").select("request_id", "ts", "endpoint", "model_version", "user_id", "item_id")
-    reason = (F.when(F.col("user_id").isNull(), "null_user_id").when(F.col("user_id") < 0, "negative_user_id")
-              .when(F.col("item_id").isNull(), "null_item_id").when(F.col("item_id") < 0, "negative_item_id"))
-    checked = pairs.withColumn("rejected_reason", reason)
-    accepted = fx.score_pairs(checked.filter(F.col("rejected_reason").isNull()), uf, itf)
-    scored = checked.filter(F.col("rejected_reason").isNull()).join(accepted.select("request_id", "user_id", "item_id", "score"), ["request_id", "user_id", "item_id"], "left")
-    rejected = checked.filter(F.col("rejected_reason").isNotNull()).withColumn("score", F.lit(None).cast("double"))
-    both = scored.unionByName(rejected)
-    return both.select(
-        "request_id", "user_id", "item_id", "score", "model_version",
-        F.create_map(F.lit("endpoint"), F.col("endpoint"), F.lit("ts"), F.col("ts").cast("string")).alias("request_metadata"),
-        "rejected_reason",
+    requests = read_table(spark, base_dir, "request_log").filter(F.col("endpoint").isin("/predict", "/batch_predict"))
+    listed = read_table(spark, base_dir, "candidate_scores").filter(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
+    accepted = F.coalesce((F.col("user_id") >= 0) & (F.col("item_id") >= 0), F.lit(False))
+    known = fx.score_pairs(listed.filter(accepted), uf, itf).select("user_id", "item_id", F.col("score").alias("known"))
+    means = matrix.groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
+    overall = matrix.agg(F.coalesce(F.avg("rating"), F.lit(0.0)).alias("overall"))
+    priced = listed.join(known, ["user_id", "item_id"], "left").join(means, "item_id", "left").crossJoin(F.broadcast(overall))
+    priced = priced.select("user_id", "item_id", F.coalesce("known", "item_mean", "overall").cast("double").alias("predicted"))
+    return requests.select("request_id", "user_id", "endpoint", F.col("ts").alias("request_ts")).join(priced, "user_id", "left").select(
+        "request_id", "user_id", "item_id", "endpoint", "request_ts", F.when(accepted, "scored").otherwise("rejected").alias("status"),
+        F.when(accepted, F.col("predicted")).alias("score"), F.when(accepted, "als-rank10-reg0.1").alias("model_version"),
     )
 
 

@@ -202,7 +202,7 @@ def maintain_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     deletes = banned.select("user_id", F.lit(None).cast("array<double>").alias("features"), F.lit("delete").alias("op"))
     changes = inserts.unionByName(refreshed).unionByName(deletes)
     maintained, rejects = fx.apply_factor_changes(uf, changes, "user_id", 10)
-    applied = changes.join(rejects.select("user_id", "op"), ["user_id", "op"], "left_anti").select("user_id", "op")
+    applied = changes.join(rejects.select("user_id", "op"), ["user_id", "op"], "left_anti").groupBy("user_id").agg(F.min("op").alias("op"))
     return maintained.join(applied, "user_id", "left").select(
         "user_id", "features", F.coalesce("op", F.lit("unchanged")).alias("last_change"), F.size("features").alias("rank")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklane.plans.events import _VALIDATION_CTE
+from ranklane.operators.events import first_copies
 from ranklane.session import new_output_path
 from ranklane.sources import read_table
 from ranklane.streaming import bus
@@ -69,18 +70,19 @@ FROM w
 """
 
 
-def interaction_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
+def interaction_throughput(spark: SparkSession, base_dir: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Interaction events per one-minute window of event time, fed by the bus read as a stream.
 
-    The stream validates envelopes, drops retried sends within a broker-time
-    watermark and appends the events to a checkpointed, exactly-once log; the
-    windows are counted over that log, so events arriving days late are still
-    counted in their own minute.
+    The stream appends every valid message to a checkpointed, exactly-once log.
+    The first copy of each event is picked from that log, and windows are counted
+    over it, so neither retried sends nor events days late, nor the order of the
+    files, change a count. A later call with the same ``out`` folder reads only new files.
     """
-    out = new_output_path(spark, "interaction_throughput")
-    query = bus.start_deduplicated_interactions(bus.stream_table(spark, base_dir, "bus_messages"), f"{out}/events", f"{out}/checkpoint")
+    out = out or new_output_path(spark, "interaction_throughput")
+    query = bus.start_event_log(bus.stream_table(spark, base_dir, "bus_messages", files_per_batch), f"{out}/events", f"{out}/checkpoint")
     query.awaitTermination()
-    return bus.per_minute_throughput(spark.read.parquet(f"{out}/events"))
+    log = spark.read.parquet(f"{out}/events").filter(F.col("event_type") == "interaction")
+    return bus.per_minute_throughput(first_copies(log))
 
 
 INTERACTION_THROUGHPUT_SQL = "WITH " + _VALIDATION_CTE + """,

@@ -29,7 +29,7 @@ def read_csv_as_strings(spark: SparkSession, path: str, columns: list[str]) -> D
 
 def csv_to_json(spark: SparkSession, csv_path: str, json_path: str, columns: list[str]) -> DataFrame:
     """Convert CSV records to JSON records with every value a string; returns the JSON read back."""
-    read_csv_as_strings(spark, csv_path, columns).write.mode("errorifexists").json(json_path)
+    read_csv_as_strings(spark, csv_path, columns).write.mode("errorifexists").option("ignoreNullFields", False).json(json_path)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return spark.read.schema(schema).json(json_path)
 

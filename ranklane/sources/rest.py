@@ -38,6 +38,7 @@ def fetch(requests: DataFrame, transport: Transport, default_params: Mapping[str
             try:
                 status, body = transport(url, params)
                 if status == 200 and body and body.strip():
+                    json.loads(body)
                     return status, body, None
                 last_error = f"status {status}" if status != 200 else "empty body"
             except Exception as exc:
@@ -66,11 +67,7 @@ def fetch(requests: DataFrame, transport: Transport, default_params: Mapping[str
 
 
 def _is_empty_page(body: str) -> bool:
-    try:
-        parsed = json.loads(body)
-    except ValueError:
-        return True
-    return isinstance(parsed, list) and len(parsed) == 0
+    return json.loads(body) == []
 
 
 def records(responses: DataFrame) -> DataFrame:

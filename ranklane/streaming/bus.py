@@ -47,22 +47,6 @@ def _start(df: DataFrame, out: str, checkpoint: str, available_now: bool, partit
     return writer.start(out)
 
 
-def start_deduplicated_interactions(
-    messages: DataFrame, out: str, checkpoint: str, retry_window: str = "10 minutes", available_now: bool = True
-) -> StreamingQuery:
-    """Valid interaction envelopes, each event_id once, appended to ``out``.
-
-    Retried sends reach the broker shortly after the first copy; the dedup state
-    for an event is kept for ``retry_window`` of broker time and then dropped.
-    """
-    events = ev.valid_events(messages).filter(F.col("event_type") == "interaction").select(
-        "event_id", F.col("user_id_text").alias("user_id"), F.col("item_id_text").alias("item_id"),
-        "interaction_type", "event_ts", "broker_ts", "topic", "kafka_partition", "kafka_offset",
-    )
-    deduped = events.withWatermark("broker_ts", retry_window).dropDuplicatesWithinWatermark(["event_id"])
-    return _start(deduped, out, checkpoint, available_now)
-
-
 def start_event_log(messages: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Every valid envelope (all copies) with its parsed fields, partitioned by route."""
     events = ev.valid_events(messages).select(
