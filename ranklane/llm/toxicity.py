@@ -7,6 +7,7 @@ exactly zero, so the weights that reach every task are a few kilobytes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -97,7 +98,8 @@ def fit_toxicity(examples: DataFrame, text: str = "text", label: str = "toxic")
 
     made = map_texts(examples.filter(F.col(label).isNotNull()).withColumnRenamed(label, "label"), text, ["label"], [StructField("at", BinaryType())], start)
     rows = made.toArrow()
-    return train(sorted(((np.frombuffer(a, np.int32), int(y)) for a, y in zip(rows["at"].to_pylist(), rows["label"].to_pylist())), key=lambda r: (r[1], r[0].tobytes())))
+    examples = [(np.frombuffer(a.as_buffer(), np.int32), int(y)) for a, y in zip(rows["at"], rows["label"].to_pylist())]
+    return train(sorted(examples, key=lambda x: (x[1], zlib.crc32(x[0]))))
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str | Column = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
