@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ranklane.functions.arrays import best_per_row
 from ranklane.functions.frames import top_k
 from ranklane.session import ensure_checkpoint_dir, materialize
 
@@ -109,12 +110,17 @@ def biased_scores(pairs: DataFrame, ratings: DataFrame, users: DataFrame, items:
     ).drop("_mu", "_bu", "_bi")
 
 
-def _sum_vectors(rows: DataFrame, key: str, vec: str, rank: int) -> DataFrame:
-    """Element-wise sum of ``vec`` arrays per key (positions exploded, summed, reassembled)."""
-    parts = rows.select(key, F.posexplode(vec).alias("_k", "_v")).groupBy(key, "_k").agg(F.sum("_v").alias("_s"))
-    return parts.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_k", "_s"))), lambda s: s["_s"]).alias("_g")
+def sum_vectors(rows: DataFrame, key: str, vec: str, rank: int, weight: str | None = None, count: str | None = None) -> DataFrame:
+    """Per key, the element-wise sum of ``weight * vec`` as ``_g`` and the number of rows (or the sum of ``count``) as ``_n``.
+
+    One sum per vector position, so every task adds up its own rows before the shuffle.
+    """
+    w = F.col(weight) if weight else F.lit(1.0)
+    sums = rows.groupBy(key).agg(
+        F.sum(F.col(count)).alias("_n") if count else F.count(F.lit(1)).alias("_n"),
+        *[F.sum(w * F.col(vec)[k]).alias(f"_s{k}") for k in range(rank)],
     )
+    return sums.select(key, F.array(*[F.col(f"_s{k}") for k in range(rank)]).alias("_g"), "_n")
 
 
 @dataclass
@@ -155,7 +161,8 @@ def train_factors(ratings: DataFrame, cfg: SgdConfig, weight_col: str | None = N
     Returns (user factors, item factors, loss history). Each step joins the
     batch's ratings with both factor tables, computes errors, sums the gradient
     vectors per entity and writes the updated tables through a reliable
-    table write. Pass ``users``/``items`` to warm-start from saved factors.
+    table write. Pass ``users``/``items`` to warm-start from saved factors; ids
+    they lack start from seeded vectors.
     """
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
@@ -164,10 +171,8 @@ def train_factors(ratings: DataFrame, cfg: SgdConfig, weight_col: str | None = N
         (F.col(weight_col).cast("double") if weight_col else F.lit(1.0)).alias("w"),
     ).withColumn("_batch", F.pmod(F.xxhash64("u", "i", F.lit(cfg.seed)), F.lit(cfg.batches)))
     data = materialize(data, "sgd_ratings")
-    P = materialize(users.select(F.col(user_col).alias("u"), "features") if users is not None
-                    else init_factors(data.select(F.col("u")), "u", cfg.rank, cfg.seed, cfg.init), "sgd_users")
-    Q = materialize(items.select(F.col(item_col).alias("i"), "features") if items is not None
-                    else init_factors(data.select(F.col("i")), "i", cfg.rank, cfg.seed + 1, cfg.init), "sgd_items")
+    P = _starting_factors(data, "u", users, user_col, cfg, cfg.seed)
+    Q = _starting_factors(data, "i", items, item_col, cfg, cfg.seed + 1)
     lr = cfg.lr
     history = []
     small = 0
@@ -194,17 +199,24 @@ def train_factors(ratings: DataFrame, cfg: SgdConfig, weight_col: str | None = N
     return P.withColumnRenamed("u", user_col), Q.withColumnRenamed("i", item_col), hist
 
 
+def _starting_factors(data: DataFrame, key: str, saved: DataFrame | None, saved_key: str, cfg: SgdConfig, seed: int) -> DataFrame:
+    """Saved vectors where there are any, and seeded ones for the other ids of ``data``."""
+    if saved is None:
+        return materialize(init_factors(data, key, cfg.rank, seed, cfg.init), "sgd_start")
+    known = saved.select(F.col(saved_key).alias(key), "features")
+    new = data.select(key).distinct().join(known.select(key), key, "left_anti")
+    return materialize(known.unionByName(init_factors(new, key, cfg.rank, seed, cfg.init)), "sgd_start")
+
+
 def _step(batch: DataFrame, P: DataFrame, Q: DataFrame, lr: float, reg: float, cfg: SgdConfig) -> tuple[DataFrame, DataFrame]:
     j = batch.join(P.withColumnRenamed("features", "_p"), "u").join(Q.withColumnRenamed("features", "_q"), "i")
     e = (F.col("r") - dot(F.col("_p"), F.col("_q"))) * F.col("w")
     j = j.withColumn("_e", e)
-    gu = _sum_vectors(j.withColumn("_gp", F.transform("_q", lambda x: F.col("_e") * x)), "u", "_gp", cfg.rank)
-    gi = _sum_vectors(j.withColumn("_gq", F.transform("_p", lambda x: F.col("_e") * x)), "i", "_gq", cfg.rank)
-    nu = batch.groupBy("u").agg(F.count(F.lit(1)).alias("_n"))
-    ni = batch.groupBy("i").agg(F.count(F.lit(1)).alias("_n"))
+    gu = sum_vectors(j, "u", "_q", cfg.rank, weight="_e")
+    gi = sum_vectors(j, "i", "_p", cfg.rank, weight="_e")
     # Both tables are written in one job (tagged rows), then split again.
-    newP = _apply(P, gu.join(nu, "u"), "u", lr, reg, cfg).select(F.lit("u").alias("_side"), F.col("u").alias("_id"), "features")
-    newQ = _apply(Q, gi.join(ni, "i"), "i", lr, reg, cfg).select(F.lit("i").alias("_side"), F.col("i").alias("_id"), "features")
+    newP = _apply(P, gu, "u", lr, reg, cfg).select(F.lit("u").alias("_side"), F.col("u").alias("_id"), "features")
+    newQ = _apply(Q, gi, "i", lr, reg, cfg).select(F.lit("i").alias("_side"), F.col("i").alias("_id"), "features")
     both = materialize(newP.unionByName(newQ), "sgd_factors")
     return (
         both.filter(F.col("_side") == "u").select(F.col("_id").alias("u"), "features"),
@@ -234,6 +246,7 @@ def _block_top_k(pdf: pd.DataFrame, k: int | None, include_self: bool, threshold
     empty = pd.DataFrame({"a": pd.Series(dtype="int64"), "b": pd.Series(dtype="int64"), "s": pd.Series(dtype="float64")})
     if left.empty or right.empty:
         return empty
+    right = right.sort_values("a")
     la = left["a"].to_numpy()
     ra = right["a"].to_numpy()
     lv = np.stack(left["vec"].to_numpy())
@@ -250,13 +263,8 @@ def _block_top_k(pdf: pd.DataFrame, k: int | None, include_self: bool, threshold
         mask &= la[:, None] != ra[None, :]
     if threshold is not None:
         mask &= scores > threshold
-    rows, cols = np.nonzero(mask)
-    frame = pd.DataFrame({"a": la[rows], "b": ra[cols], "s": scores[rows, cols]})
-    frame["_key"] = np.round(frame["s"].to_numpy(), TIE_DIGITS)
-    if k is None:
-        return frame[["a", "b", "s"]]
-    frame = frame.sort_values(["a", "_key", "b"], ascending=[True, False, True], kind="mergesort")
-    return frame.groupby("a", sort=False).head(k)[["a", "b", "s"]]
+    rows, cols = np.nonzero(mask) if k is None else best_per_row(scores, mask, k, TIE_DIGITS)
+    return pd.DataFrame({"a": la[rows], "b": ra[cols], "s": scores[rows, cols]})
 
 
 def blocked_top_k(
@@ -269,19 +277,20 @@ def blocked_top_k(
     out_right: str,
     exclude: DataFrame | None = None,
     include_self: bool = True,
-    rows_per_block: int = 20_000,
+    rows_per_block: int = 2_000,
     threshold: float | None = None,
 ) -> DataFrame:
     """Top-k right rows per left row by dot product of their ``features`` vectors.
 
-    With ``k=None`` and a ``threshold``, every pair scoring above the threshold
-    is returned instead (``rank`` is then null).
+    With a ``threshold`` only pairs scoring above it count; with ``k=None`` all
+    of those are returned (``rank`` is then null).
 
     Both sides are hashed into blocks; every (left block, right block) pair is
     multiplied in NumPy and keeps its own top-k per left row, and a final
     ``WindowGroupLimit`` merges the per-block winners. ``exclude`` holds
     (left_id, right_id) pairs that may not be returned (each pair travels only
-    to the one block pair that needs it). Ties go to the lower right id.
+    to the one block pair that needs it). Ties go to the lower right id. A task
+    holds one score matrix of ``rows_per_block`` squared and never lists all pairs.
     """
     counts = left.agg(F.count(F.lit(1)).alias("n")).crossJoin(right.agg(F.count(F.lit(1)).alias("m"))).first()
     nl = max(1, math.ceil(int(counts["n"]) / rows_per_block))
@@ -331,8 +340,9 @@ def fit_als(ratings: DataFrame, rank: int, max_iter: int, reg: float, implicit:
     """
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
-    users = dense_index(ratings, user_col, "uidx")
-    items = dense_index(ratings, item_col, "iidx")
+    ratings = materialize(ratings.select(user_col, item_col, rating_col), "als_ratings")
+    users = materialize(dense_index(ratings, user_col, "uidx"), "als_users")
+    items = materialize(dense_index(ratings, item_col, "iidx"), "als_items")
     coded = ratings.join(users, user_col).join(items, item_col).select("uidx", "iidx", F.col(rating_col).cast("float").alias("r"))
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=implicit, alpha=alpha, seed=seed,

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
 import itertools
+from collections.abc import Callable
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklane.functions.frames import latest_by
 from ranklane.operators import factors as fx
 from ranklane.operators import knn
-from ranklane.operators.events import valid_events
+from ranklane.operators import neural
+from ranklane.operators.events import first_copies, valid_events
 from ranklane.operators.ratings import current_ratings
 from ranklane.operators.warehouse import latest_row_per_key
 from ranklane.plans.exports import assign_split, split_unit
@@ -25,11 +25,44 @@ FOLDS = 5
 SEED = 42
 
 
-def _held_out_rmse(model: ALSModel, users: DataFrame, items: DataFrame, test: DataFrame) -> tuple[int, float | None]:
-    coded = test.join(users, "user_id").join(items, "item_id").select("uidx", "iidx", F.col("rating").cast("float").alias("r"))
-    pred = model.transform(coded)
-    row = pred.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg((F.col("r") - F.col("prediction")) ** 2)).alias("rmse")).first()
-    return int(row["n"]), (float(row["rmse"]) if row["rmse"] is not None else None)
+def _fit(ratings: DataFrame, rank: int = 10, reg: float = 0.1) -> tuple[DataFrame, DataFrame]:
+    """User and item factors of explicit ALS, keyed by the source ids."""
+    return fx.als_factor_tables(*fx.fit_als(ratings.select("user_id", "item_id", "rating"), rank=rank, max_iter=10, reg=reg))
+
+
+def _held_out_rmse(test: DataFrame, users: DataFrame, items: DataFrame) -> tuple[int, float | None]:
+    """Pairs that both factor tables know, and the root mean squared error on them."""
+    row = fx.score_pairs(test, users, items).agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg((F.col("rating") - F.col("score")) ** 2)).alias("rmse")).first()
+    return int(row["n"]), row["rmse"]
+
+
+def _save_factors(users: DataFrame, items: DataFrame, path: str) -> None:
+    users.write.mode("errorifexists").parquet(f"{path}/users")
+    items.write.mode("errorifexists").parquet(f"{path}/items")
+
+
+def _load_factors(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    return spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items")
+
+
+def _rows_so_far(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """An appended table, or no rows where nothing has been written yet."""
+    return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _saved_or_new(spark: SparkSession, home: str, key: str, fit: Callable[[], tuple[DataFrame, DataFrame]]) -> tuple[str, bool]:
+    """The path of the factors registered under ``key``, fitted and saved first if there are none, and whether they were there.
+
+    A model is registered after all its tables are written, so a run that stops halfway leaves nothing that is reused.
+    """
+    registry, schema = f"{home}/registry", "key string, path string"
+    found = _rows_so_far(spark, registry, schema).filter(F.col("key") == key).agg(F.min("path")).first()[0]
+    if found:
+        return found, True
+    path = new_output_path(spark, "models")
+    _save_factors(*fit(), path)
+    spark.createDataFrame([(key, path)], schema).write.mode("append").parquet(registry)
+    return path, False
 
 
 def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,18 +72,17 @@ def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     data = materialize(matrix.withColumn("fold", fold), "cv_folds")
     rows = []
     for k in range(FOLDS):
-        model, users, items = fx.fit_als(data.filter(F.col("fold") != k), rank=10, max_iter=10, reg=0.1)
-        n, rmse = _held_out_rmse(model, users, items, data.filter(F.col("fold") == k))
+        n, rmse = _held_out_rmse(data.filter(F.col("fold") == k), *_fit(data.filter(F.col("fold") != k)))
         rows.append((k, n, rmse))
     folds = spark.createDataFrame(rows, "fold int, n_test long, rmse double")
     return folds.crossJoin(folds.agg(F.avg("rmse").alias("mean_rmse")))
 
 
 def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trials over ALS (rank, regularisation, iterations) and SGD (rank, learning rate, batches, epochs), scored on validation data.
+    """Validation error of ALS, gradient-trained factors and embedding networks over a grid of settings.
 
-    Returns one row per trial with its parameters and validation RMSE, and
-    ``is_best`` on the lowest RMSE.
+    ALS varies rank and regularisation; factors the learning rate and batches per epoch; networks the embedding size,
+    dropout, batch size and epochs. One row per trial, with ``is_best`` on the lowest error.
     """
     matrix = rating_matrix(spark, base_dir)
     split = materialize(assign_split(matrix.withColumn("_pair", F.concat_ws(":", "user_id", "item_id")), "_pair").drop("_pair"), "grid_split")
@@ -58,56 +90,54 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = split.filter(F.col("split") == "validation").drop("split")
     trials = []
     for rank, reg in itertools.product((5, 10), (0.05, 0.1)):
-        model, users, items = fx.fit_als(train, rank=rank, max_iter=10, reg=reg)
-        _, rmse = _held_out_rmse(model, users, items, valid)
-        trials.append(("als", rank, None, reg, 10, None, rmse))
-    for lr, batches in itertools.product((0.02, 0.05), (1, 2)):
-        cfg = fx.SgdConfig(rank=10, epochs=3, lr=lr, reg=0.02, batches=batches)
-        P, Q, _ = fx.train_factors(train, cfg)
-        row = fx.factor_loss(valid, P, Q).first()
-        trials.append(("sgd", 10, lr, 0.02, 3, batches, float(row["rmse"]) if row["rmse"] is not None else None))
+        rmse = _held_out_rmse(valid, *_fit(train, rank, reg))[1]
+        trials.append({"model": "als", "rank": rank, "regularization": reg, "epochs": 10, "validation_rmse": rmse})
+    for lr, batches in itertools.product((0.05, 0.5), (1, 2)):
+        users, items, _ = fx.train_factors(train, fx.SgdConfig(rank=10, epochs=3, lr=lr, reg=0.02, batches=batches))
+        rmse = _held_out_rmse(valid, users, items)[1]
+        trials.append({"model": "sgd", "rank": 10, "learning_rate": lr, "regularization": 0.02, "batches": batches, "epochs": 3, "validation_rmse": rmse})
+    examples, checks = (rows.select(F.col("user_id").alias("u"), F.col("item_id").alias("i"), F.col("rating").alias("y")) for rows in (train, valid))
+    for size, dropout, batch in itertools.product((8, 16), (0.0, 0.2), (32, 128)):
+        cfg = neural.MlpConfig(hidden=(32,), embedding_dim=size, dropout=dropout, batch_size=batch, output="linear", lr=0.005, epochs=2)
+        for epoch in neural.train_mlp(examples, checks, cfg)[2].collect():  # one row per epoch
+            trials.append({
+                "model": "network", "learning_rate": cfg.lr, "regularization": cfg.l2, "embedding_size": size, "dropout": dropout,
+                "batch_size": batch, "epochs": epoch["epoch"] + 1, "validation_rmse": epoch["validation_loss"] ** 0.5,
+            })
     table = spark.createDataFrame(
-        trials, "model string, rank int, learning_rate double, regularization double, epochs int, batches int, validation_rmse double"
+        trials, "model string, rank int, learning_rate double, regularization double, batches int, embedding_size int, "
+        "dropout double, batch_size int, epochs int, validation_rmse double"
     )
     best = table.agg(F.min("validation_rmse").alias("_best"))
     return table.crossJoin(best).withColumn("is_best", F.col("validation_rmse") == F.col("_best")).drop("_best")
 
 
-def _data_key(base_dir: str) -> str:
-    return hashlib.sha1(base_dir.encode()).hexdigest()[:16]
-
-
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def training_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def training_job(spark: SparkSession, base_dir: str, home: str | None = None) -> DataFrame:
     """Load, preprocess, split, reuse the saved model or train one, save it, evaluate it, append the report.
 
     Preprocessing keeps current ratings of known shoppers and catalogue items.
-    The model lives under the shared folder keyed by the data location, so a
-    second run reuses it instead of training again.
+    Models live under ``home`` (in the shared folder unless given), keyed by a
+    checksum of their training rows: the same data reuses the model, changed
+    data trains a new one.
     """
     matrix = rating_matrix(spark, base_dir)
     matrix = matrix.join(read_table(spark, base_dir, "shoppers").select("user_id"), "user_id", "left_semi")
     matrix = matrix.join(read_table(spark, base_dir, "products").select("item_id"), "item_id", "left_semi")
     split = assign_split(matrix.withColumn("_pair", F.concat_ws(":", "user_id", "item_id")), "_pair").drop("_pair")
+    split = materialize(split, "training_split")
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
-    home = f"{checkpoint_root(spark)}/ranklane/models/training_job/{_data_key(base_dir)}"
-    reused = _path_exists(spark, f"{home}/model")
-    if reused:
-        model = ALSModel.load(f"{home}/model")
-        users = spark.read.parquet(f"{home}/user_index")
-        items = spark.read.parquet(f"{home}/item_index")
-    else:
-        model, users, items = fx.fit_als(train, rank=10, max_iter=10, reg=0.1)
-        model.save(f"{home}/model")
-        users.write.parquet(f"{home}/user_index")
-        items.write.parquet(f"{home}/item_index")
-    n, rmse = _held_out_rmse(model, users, items, test)
-    report = spark.createDataFrame([(f"{home}/model", reused, n, rmse)], "model_path string, reused boolean, n_test long, test_rmse double")
+    home = home or f"{checkpoint_root(spark)}/ranklane/training_job"
+    checksum = F.sum(F.xxhash64("user_id", "item_id", "rating").cast("decimal(38,0)"))
+    rows = train.agg(F.count(F.lit(1)).alias("n"), checksum.alias("sum")).first()
+    path, reused = _saved_or_new(spark, home, f"{rows['n']}:{rows['sum']}", lambda: _fit(train))
+    n, rmse = _held_out_rmse(test, *_load_factors(spark, path))
+    report = spark.createDataFrame([(path, reused, n, rmse)], "model_path string, reused boolean, n_test long, test_rmse double")
     report = report.withColumn("needs_tuning", F.coalesce(F.col("test_rmse") > 1.0, F.lit(False))).withColumn("evaluated_at", F.current_timestamp())
     report.write.mode("append").parquet(f"{home}/history")
     return report
@@ -120,40 +150,51 @@ def _feedback_ratings(feedback: DataFrame) -> DataFrame:
     )
 
 
-def retrain_on_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
+_DECISIONS = (
+    "batch_id long, shared_pairs long, champion_rmse double, challenger_rmse double, promoted boolean, "
+    "champion_path string, challenger_path string"
+)
+_DECISION_VALUES = ["shared_pairs", "champion_rmse", "challenger_rmse", "promoted", "champion_path", "challenger_path"]
+
+
+def retrain_on_feedback(spark: SparkSession, base_dir: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Refit on training ratings plus streamed feedback; promote the new model only on strictly lower held-out RMSE.
 
-    Feedback is consumed as a stream; each micro-batch merges its ratings into
-    the training set (last write wins per pair), refits, evaluates champion and
-    challenger on the same held-out pairs and records the decision.
+    Every micro-batch adds its ratings to those of all earlier ones (last write
+    wins per pair), refits, and compares the new model with the present champion
+    on held-out pairs that both know. A promoted model is the champion of the
+    next batch. A later call with the same ``out`` folder goes on from there.
     """
+    out = out or new_output_path(spark, "retrain_on_feedback")
     base = current_ratings_with_ids(spark, base_dir)
     split = assign_split(base.withColumn("_pair", F.concat_ws(":", "user_id", "item_id")), "_pair", (("train", 0.8), ("test", 0.2))).drop("_pair")
-    train = materialize(split.filter(F.col("split") == "train").drop("split"), "retrain_train")
-    test = materialize(split.filter(F.col("split") == "test").drop("split").select("user_id", "item_id", "rating"), "retrain_test")
-    champion, cu, ci = fx.fit_als(train.select("user_id", "item_id", "rating"), rank=10, max_iter=10, reg=0.1)
-    out = new_output_path(spark, "retrain_on_feedback")
-    decisions = []
+    split = materialize(split, "retrain_split")
+    train = split.filter(F.col("split") == "train").drop("split")
+    test = split.filter(F.col("split") == "test").select("user_id", "item_id", "rating")
+    first, _ = _saved_or_new(spark, out, "first", lambda: _fit(train))
 
     def retrain(batch: DataFrame, batch_id: int) -> None:
-        merged = latest_by(train.unionByName(_feedback_ratings(batch)), ["user_id", "item_id"], ["updated_at", "write_id"], ["rating", "updated_at", "write_id"])
-        merged = merged.join(test.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-        challenger, uu, ii = fx.fit_als(merged.select("user_id", "item_id", "rating"), rank=10, max_iter=10, reg=0.1)
-        shared = test.join(cu, "user_id").join(ci, "item_id").join(uu.withColumnRenamed("uidx", "u2"), "user_id").join(
-            ii.withColumnRenamed("iidx", "i2"), "item_id").select("user_id", "item_id", "rating")
-        _, champ_rmse = _held_out_rmse(champion, cu, ci, shared)
-        n, chall_rmse = _held_out_rmse(challenger, uu, ii, shared)
-        promoted = chall_rmse is not None and champ_rmse is not None and chall_rmse < champ_rmse
-        if promoted:
-            challenger.save(f"{out}/champion/batch={batch_id}")
-        decisions.append((batch_id, n, champ_rmse, chall_rmse, promoted))
-
-    stream = bus.stream_table(spark, base_dir, "feedback")
+        # A batch that is replayed after a failure adds equal rows, which the choice of the latest write ignores.
+        _feedback_ratings(batch).write.mode("append").parquet(f"{out}/feedback")
+        feedback = spark.read.parquet(f"{out}/feedback")
+        merged = latest_by(train.unionByName(feedback), ["user_id", "item_id"], ["updated_at", "write_id"], ["rating", "updated_at", "write_id"])
+        merged = merged.join(test, ["user_id", "item_id"], "left_anti")
+        earlier = _rows_so_far(spark, f"{out}/decisions", _DECISIONS).filter(F.col("promoted") & (F.col("batch_id") < batch_id))
+        champion = earlier.agg(F.max_by("challenger_path", "batch_id")).first()[0] or first
+        challenger = new_output_path(spark, "models")
+        _save_factors(*_fit(merged), challenger)
+        (old_users, old_items), (users, items) = _load_factors(spark, champion), _load_factors(spark, challenger)
+        shared = test.join(users, "user_id", "left_semi").join(items, "item_id", "left_semi")
+        shared = shared.join(old_users, "user_id", "left_semi").join(old_items, "item_id", "left_semi")
+        n, old = _held_out_rmse(shared, old_users, old_items)
+        _, new = _held_out_rmse(shared, users, items)
+        decision = (batch_id, n, old, new, n > 0 and new < old, champion, challenger)
+        spark.createDataFrame([decision], _DECISIONS).write.mode("append").parquet(f"{out}/decisions")
+
+    stream = bus.stream_table(spark, base_dir, "feedback", files_per_batch)
     query = stream.writeStream.foreachBatch(retrain).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
-    return spark.createDataFrame(
-        decisions, "batch_id long, shared_pairs long, champion_rmse double, challenger_rmse double, promoted boolean"
-    )
+    return latest_by(_rows_so_far(spark, f"{out}/decisions", _DECISIONS), ["batch_id"], ["challenger_path"], _DECISION_VALUES)
 
 
 def current_ratings_with_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,7 +205,10 @@ def current_ratings_with_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def continue_training(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Warm-start saved factors on new data, in batch and per stream micro-batch; returns every phase's loss history."""
+    """Warm-start saved factors on new data, in batch and per stream micro-batch; returns every phase's loss history.
+
+    Users and items that the saved factors lack start from seeded vectors.
+    """
     base = rating_matrix(spark, base_dir)
     split = assign_split(base.withColumn("_pair", F.concat_ws(":", "user_id", "item_id")), "_pair", (("old", 0.8), ("new", 0.2))).drop("_pair")
     old = split.filter(F.col("split") == "old").drop("split")
@@ -183,11 +227,10 @@ def continue_training(spark: SparkSession, base_dir: str) -> DataFrame:
         if rows.limit(1).count() == 0:
             return
         cur_p, cur_q = spark.read.parquet(latest["users"]), spark.read.parquet(latest["items"])
-        known = rows.join(cur_p.select("user_id"), "user_id", "left_semi").join(cur_q.select("item_id"), "item_id", "left_semi")
-        p2, q2, h = fx.train_factors(known, fx.SgdConfig(epochs=1), users=cur_p, items=cur_q)
-        p2.write.mode("errorifexists").parquet(f"{out}/stream_users_{batch_id}")
-        q2.write.mode("errorifexists").parquet(f"{out}/stream_items_{batch_id}")
-        latest["users"], latest["items"] = f"{out}/stream_users_{batch_id}", f"{out}/stream_items_{batch_id}"
+        p2, q2, h = fx.train_factors(rows, fx.SgdConfig(epochs=1), users=cur_p, items=cur_q)
+        path = new_output_path(spark, "continue_training")
+        _save_factors(p2, q2, path)
+        latest["users"], latest["items"] = f"{path}/users", f"{path}/items"
         histories.append(h.withColumn("phase", F.lit(f"stream_batch_{batch_id}")))
 
     P1.write.parquet(f"{out}/stream_users")
@@ -209,8 +252,7 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     items without ratings get the item's mean rating, or else the mean of all.
     """
     matrix = rating_matrix(spark, base_dir)
-    model, users, items = fx.fit_als(matrix, rank=10, max_iter=10, reg=0.1)
-    uf, itf = fx.als_factor_tables(model, users, items)
+    uf, itf = _fit(matrix)
     requests = read_table(spark, base_dir, "request_log").filter(F.col("endpoint").isin("/predict", "/batch_predict"))
     listed = read_table(spark, base_dir, "candidate_scores").filter(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
     accepted = F.coalesce((F.col("user_id") >= 0) & (F.col("item_id") >= 0), F.lit(False))
@@ -228,8 +270,7 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
 def rank_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 10 active catalogue items per user by factor-model score, with the score to four decimals as explanation."""
     matrix = rating_matrix(spark, base_dir)
-    model, users, items = fx.fit_als(matrix, rank=10, max_iter=10, reg=0.1)
-    uf, itf = fx.als_factor_tables(model, users, items)
+    uf, itf = _fit(matrix)
     products = read_table(spark, base_dir, "products")
     catalog = latest_row_per_key(products.select("item_id", "is_active", "updated_at"), "item_id", ["updated_at"])
     listed = itf.join(catalog.filter(F.col("is_active") == F.lit(True)).select("item_id"), "item_id", "left_semi")
@@ -237,20 +278,20 @@ def rank_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return best.withColumn("explanation", F.format_string("%.4f", F.col("score")))
 
 
-def interaction_stream_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream interaction events, join them to the catalogue and the saved factors, append scored rows (checkpointed)."""
-    matrix = rating_matrix(spark, base_dir)
-    model, users, items = fx.fit_als(matrix, rank=10, max_iter=10, reg=0.1)
-    uf, itf = fx.als_factor_tables(model, users, items)
-    out = new_output_path(spark, "interaction_scoring")
-    uf.write.parquet(f"{out}/model/users")
-    itf.write.parquet(f"{out}/model/items")
-    saved_u = spark.read.parquet(f"{out}/model/users").withColumnRenamed("features", "_p")
-    saved_i = spark.read.parquet(f"{out}/model/items").withColumnRenamed("features", "_q")
+def interaction_stream_scoring(spark: SparkSession, base_dir: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Stream interaction events, join them to the catalogue and the saved factors, and append scored rows.
+
+    The log holds every copy of a message exactly once; the result has each
+    event once, by its first copy. A later call with the same ``out`` folder
+    keeps the model and reads only new files.
+    """
+    out = out or new_output_path(spark, "interaction_scoring")
+    path, _ = _saved_or_new(spark, out, "scoring", lambda: _fit(rating_matrix(spark, base_dir)))
+    saved_u, saved_i = (table.withColumnRenamed("features", vec) for table, vec in zip(_load_factors(spark, path), ("_p", "_q")))
     catalog = latest_row_per_key(read_table(spark, base_dir, "products").select("item_id", "category", "price", "updated_at"), "item_id", ["updated_at"])
-    events = valid_events(bus.stream_table(spark, base_dir, "bus_messages")).filter(F.col("event_type") == "interaction").select(
+    events = valid_events(bus.stream_table(spark, base_dir, "bus_messages", files_per_batch)).filter(F.col("event_type") == "interaction").select(
         "event_id", F.col("user_id_text").try_cast("bigint").alias("user_id"), F.col("item_id_text").try_cast("bigint").alias("item_id"),
-        "interaction_type", "event_ts", "topic", "kafka_partition", "kafka_offset",
+        "interaction_type", "event_ts", "broker_ts", "topic", "kafka_partition", "kafka_offset",
     )
     scored = (
         events.join(catalog.select("item_id", "category", F.col("price").cast("double")), "item_id")
@@ -260,7 +301,7 @@ def interaction_stream_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     query = scored.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start(f"{out}/scored")
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/scored")
+    return first_copies(spark.read.parquet(f"{out}/scored"))
 
 
 def recommend_weighted(spark: SparkSession, base_dir: str) -> DataFrame:

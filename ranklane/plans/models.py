@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ranklane.functions.frames import spread_rows, top_k
 from ranklane.operators import factors as fx
+from ranklane.operators.cleaning import standardize_text
 from ranklane.operators.ratings import current_ratings
 from ranklane.operators.warehouse import latest_row_per_key
 from ranklane.plans.exports import assign_split
@@ -15,6 +16,7 @@ from ranklane.session import new_output_path
 from ranklane.sources import read_table
 
 TOP_N = 10
+AUDIENCE = 100  # users returned for each new item
 RMSE_TUNING_THRESHOLD = 1.0
 
 
@@ -182,30 +184,35 @@ def recommend_from_similar_users(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def maintain_factors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply a change table to trained user factors and return the maintained table with a change log.
+    """Apply change tables to trained user and item factors; each vector that is left, with its last change.
 
-    Changes are derived from the data: users first seen outside the training
-    split are inserted with seeded vectors, users rated again in the held-out
-    split get their vectors replaced by a refreshed initialisation, and banned
-    shoppers are deleted. Each change is checked against the rank.
+    Factors are trained on four fifths of the ratings. The others continue the
+    training: ids they add are inserted, ids they rate again get their new
+    vectors. Banned shoppers and discontinued items are deleted. Each change is
+    checked against the rank, and a delete wins over other changes to its id.
     """
     matrix = rating_matrix(spark, base_dir)
     split = assign_split(matrix.withColumn("_pair", F.concat_ws(":", "user_id", "item_id")), "_pair", (("train", 0.8), ("test", 0.2)))
-    train = split.filter(F.col("split") == "train").select("user_id", "item_id", "rating")
-    model, users, items = fx.fit_als(train, rank=10, max_iter=10, reg=0.1)
-    uf, _ = fx.als_factor_tables(model, users, items)
-    held_users = split.filter(F.col("split") == "test").select("user_id").distinct()
-    new_users = held_users.join(train.select("user_id").distinct(), "user_id", "left_anti")
-    inserts = fx.init_factors(new_users, "user_id", 10, 7, "normal").withColumn("op", F.lit("insert"))
-    refreshed = fx.init_factors(held_users.join(new_users, "user_id", "left_anti"), "user_id", 10, 8, "normal").withColumn("op", F.lit("replace"))
-    banned = read_table(spark, base_dir, "shoppers").filter(F.col("status") == "banned").select("user_id").join(uf.select("user_id"), "user_id", "left_semi")
-    deletes = banned.select("user_id", F.lit(None).cast("array<double>").alias("features"), F.lit("delete").alias("op"))
-    changes = inserts.unionByName(refreshed).unionByName(deletes)
-    maintained, rejects = fx.apply_factor_changes(uf, changes, "user_id", 10)
-    applied = changes.join(rejects.select("user_id", "op"), ["user_id", "op"], "left_anti").groupBy("user_id").agg(F.min("op").alias("op"))
-    return maintained.join(applied, "user_id", "left").select(
-        "user_id", "features", F.coalesce("op", F.lit("unchanged")).alias("last_change"), F.size("features").alias("rank")
+    train, later = (split.filter(F.col("split") == part).select("user_id", "item_id", "rating") for part in ("train", "test"))
+    old = fx.als_factor_tables(*fx.fit_als(train, rank=10, max_iter=10, reg=0.1))
+    new = fx.train_factors(later, fx.SgdConfig(epochs=1), users=old[0], items=old[1])[:2]
+    gone = (
+        read_table(spark, base_dir, "shoppers").filter(standardize_text("status") == "banned"),
+        read_table(spark, base_dir, "products").filter(standardize_text("status") == "discontinued"),
     )
+    parts = []
+    for entity, key, before, after, deleted in zip(("user", "item"), ("user_id", "item_id"), old, new, gone):
+        known = before.select(key, F.lit("replace").alias("op"))
+        changed = after.join(later.select(key).distinct(), key, "left_semi").join(known, key, "left").fillna("insert", ["op"])
+        present = before.select(key).unionByName(after.select(key)).distinct()
+        deletes = deleted.select(key).distinct().join(present, key, "left_semi").select(key, F.lit(None).cast("array<double>").alias("features"), F.lit("delete").alias("op"))
+        changes = changed.join(deletes.select(key), key, "left_anti").unionByName(deletes)
+        kept, rejects = fx.apply_factor_changes(before, changes, key, 10)
+        applied = changes.join(rejects.select(key), key, "left_anti").select(key, "op")
+        parts.append(kept.join(applied, key, "left").select(
+            F.lit(entity).alias("entity"), F.col(key).alias("id"), "features", F.coalesce("op", F.lit("unchanged")).alias("last_change"), F.size("features").alias("rank")
+        ))
+    return parts[0].unionByName(parts[1])
 
 
 def export_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,12 +236,11 @@ def _vector(rank: int):
 
 
 def cold_start_new_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For catalogue items nobody has rated, the users whose predicted rating is above the global mean.
+    """For catalogue items nobody has rated, up to ``AUDIENCE`` users whose predicted rating is highest and above the mean.
 
     A new item gets the mean learned vector of the rated items in its category
-    (the mean of all item vectors when its category has none). Every
-    (user, new item) score is computed in blocks and kept when it exceeds the
-    mean rating; nothing is capped.
+    (the mean of all item vectors when its category has none). All users are
+    scored, in blocks; each item keeps its best ones.
     """
     matrix, uf, itf = _als_factors(spark, base_dir)
     catalog = latest_row_per_key(read_table(spark, base_dir, "products").select("item_id", "category_id", "updated_at"), "item_id", ["updated_at"])
@@ -247,5 +253,5 @@ def cold_start_new_items(spark: SparkSession, base_dir: str) -> DataFrame:
         "item_id", F.coalesce("_cat", "_all").alias("features")
     )
     mu = float(matrix.agg(F.avg("rating")).first()[0])
-    pairs = fx.blocked_top_k(vectors, uf, None, "item_id", "user_id", "item_id", "user_id", threshold=mu)
+    pairs = fx.blocked_top_k(vectors, uf, AUDIENCE, "item_id", "user_id", "item_id", "user_id", threshold=mu)
     return pairs.select("item_id", "user_id", F.col("score").alias("predicted_rating"))
