@@ -13,21 +13,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ranklane.functions.frames import descending_prefix_sums
+from ranklane.session import materialize
+
 
 def deduplicate(df: DataFrame) -> DataFrame:
     """Whole-row distinct; nulls compare equal."""
     return df.dropDuplicates()
 
 
-def discrete_quantile(col: str, q: float) -> Column:
-    """Smallest value of column ``col`` whose cumulative share reaches ``q`` (a data value, not interpolated)."""
-    return F.expr(f"percentile_disc({float(q)}) WITHIN GROUP (ORDER BY CAST(`{col}` AS DOUBLE))")
+def exact_quantiles(df: DataFrame, col: str, discrete: dict[str, float] | None = None, interpolated: dict[str, float] | None = None) -> DataFrame:
+    """One-row table of exact quantiles of the non-null values of ``col``, by output name.
 
+    A discrete quantile is the smallest value whose cumulative share reaches the
+    wanted one; an interpolated one lies between two neighbours in order. Equal
+    values are counted first, and running counts are built per value range, so
+    no task holds all values. The row is written as a table, so later plans stay small.
+    """
+    x = F.col(col).cast("double")
+    counts = df.select(x.alias("_x")).filter(F.col("_x").isNotNull()).groupBy("_x").agg(F.count(F.lit(1)).alias("_c"))
+    counts = materialize(counts, "value_counts")
+    running = descending_prefix_sums(counts.withColumn("_down", -F.col("_x")), "_down", ["_c"])
+    rows = running.crossJoin(F.broadcast(counts.agg(F.sum("_c").alias("_n"))))
 
-def interpolated_quantile(col: str | Column, q: float) -> Column:
-    """Exact quantile with linear interpolation between order statistics."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.percentile(c, F.lit(q))
+    def at(place: Column) -> Column:
+        """The value at a zero-based place in ascending order."""
+        return F.min(F.when(F.col("cum__c") > place, F.col("_x")))
+
+    out = [at(F.ceil(F.col("_n") * F.lit(q)) - 1).alias(name) for name, q in (discrete or {}).items()]
+    for name, q in (interpolated or {}).items():
+        place = (F.col("_n") - 1) * F.lit(q)
+        low, high, part = at(F.floor(place)), at(F.ceil(place)), F.max(place - F.floor(place))
+        out.append((low + part * (high - low)).alias(name))
+    return materialize(rows.agg(*out), "quantiles")
 
 
 def impute_numeric(df: DataFrame, col: str, strategy: str = "mean", out: str | None = None) -> DataFrame:
@@ -35,14 +53,13 @@ def impute_numeric(df: DataFrame, col: str, strategy: str = "mean", out: str | N
     out = out or col
     x = F.col(col).cast("double")
     if strategy == "mean":
-        stat = F.avg(x)
+        stats = df.agg(F.avg(x).alias("_fill"))
     elif strategy == "median":
-        stat = discrete_quantile(col, 0.5)
+        stats = exact_quantiles(df, col, discrete={"_fill": 0.5})
     elif strategy == "median_interpolated":
-        stat = interpolated_quantile(x, 0.5)
+        stats = exact_quantiles(df, col, interpolated={"_fill": 0.5})
     else:
         raise ValueError(f"unknown imputation strategy {strategy!r}")
-    stats = df.agg(stat.cast("double").alias("_fill"))
     return df.crossJoin(F.broadcast(stats)).withColumn(out, F.coalesce(x, F.col("_fill"))).drop("_fill")
 
 
@@ -67,18 +84,16 @@ def standardize_text(col: str | Column) -> Column:
 def fit_moments(df: DataFrame, col: str) -> DataFrame:
     """One-row table: min, max, mean, population and sample deviation, sum of squares, quartiles."""
     x = F.col(col).cast("double")
-    return df.agg(
+    quartiles = exact_quantiles(df, col, {"q1_disc": 0.25, "q3_disc": 0.75}, {"q1_interp": 0.25, "q3_interp": 0.75})
+    moments = df.agg(
         F.min(x).alias("min"),
         F.max(x).alias("max"),
         F.avg(x).alias("mean"),
         F.stddev_pop(x).alias("sd_pop"),
         F.stddev_samp(x).alias("sd_samp"),
         F.sum(x * x).alias("sum_sq"),
-        interpolated_quantile(x, 0.25).alias("q1_interp"),
-        interpolated_quantile(x, 0.75).alias("q3_interp"),
-        discrete_quantile(col, 0.25).alias("q1_disc"),
-        discrete_quantile(col, 0.75).alias("q3_disc"),
     )
+    return moments.crossJoin(F.broadcast(quartiles))
 
 
 def with_stats(df: DataFrame, stats: DataFrame, prefix: str = "_s_") -> DataFrame:
@@ -172,11 +187,15 @@ def minmax_by_group(df: DataFrame, col: str, group: str, out: str = "scaled") ->
 def label_codes(df: DataFrame, col: str) -> DataFrame:
     """Dictionary of zero-based codes for the distinct non-null values in binary sort order.
 
-    One row per distinct value; the global order runs over the dictionary only,
-    not over the data rows.
+    The values are dealt out in ranges; each range is numbered on its own, after the sizes of the ranges before it.
     """
     values = df.select(col).filter(F.col(col).isNotNull()).distinct()
-    return values.withColumn("_code", (F.row_number().over(Window.orderBy(col)) - 1).cast("int"))
+    ranges = materialize(values.repartitionByRange(col).withColumn("_range", F.spark_partition_id()), "label_ranges")
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(col)) - 1
+    return ranges.withColumn("_place", place).join(offsets, "_range").select(col, (F.col("_offset") + F.col("_place")).cast("int").alias("_code"))
 
 
 def label_encode(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -222,7 +241,55 @@ def scale_by_group(df: DataFrame, col: str, group: str, method: str = "minmax",
 def filter_iqr(df: DataFrame, col: str) -> DataFrame:
     """Rows whose value lies in [q1 - 1.5 IQR, q3 + 1.5 IQR] (interpolated quartiles); null values are kept."""
     x = F.col(col).cast("double")
-    stats = df.agg(interpolated_quantile(x, 0.25).alias("_q1"), interpolated_quantile(x, 0.75).alias("_q3"))
+    stats = exact_quantiles(df, col, interpolated={"_q1": 0.25, "_q3": 0.75})
     iqr = F.col("_q3") - F.col("_q1")
     keep = x.isNull() | x.between(F.col("_q1") - 1.5 * iqr, F.col("_q3") + 1.5 * iqr)
     return df.crossJoin(F.broadcast(stats)).filter(keep).drop("_q1", "_q3")
+
+
+STRATEGIES = ("mean", "median", "drop")
+METHODS = ("minmax", "zscore", "robust", "log", "l2")
+
+
+def fill_missing(df: DataFrame, columns: Sequence[str], strategy: str) -> DataFrame:
+    """Missing numbers filled with the column's mean or median, or ("drop") rows with a null in any listed column left out.
+
+    Names of strategies are taken in any case; listed columns that the table lacks are skipped.
+    """
+    strategy = strategy.lower()
+    if strategy not in STRATEGIES:
+        raise ValueError(f"unknown missing-value strategy {strategy!r}")
+    present = [c for c in columns if c in df.columns]
+    df = df.withColumns({c: F.col(c).cast("double") for c in present})
+    if strategy == "drop":
+        return df.dropna(subset=present) if present else df
+    for c in present:
+        df = impute_numeric(df, c, strategy)
+    return df
+
+
+def scale_by_method(df: DataFrame, columns: Sequence[str], method: str) -> DataFrame:
+    """Numbers scaled by a method named in any case; a value stays as it is where the divisor is 0 or undefined.
+
+    Listed columns that the table lacks are skipped.
+    """
+    method = method.lower()
+    if method not in METHODS:
+        raise ValueError(f"unknown scaling method {method!r}")
+    present = [c for c in columns if c in df.columns]
+    fitted = df
+    for c in present:
+        x = F.col(c)
+        if method == "log":
+            df = df.withColumn(c, F.when(x > -1, F.log1p(x)))
+            continue
+        if method == "robust":
+            stats = exact_quantiles(fitted, c, {"_shift": 0.25, "_q3": 0.75}).select("_shift", (F.col("_q3") - F.col("_shift")).alias("_divisor"))
+        else:
+            shift, divisor = {
+                "minmax": (F.min(x), F.max(x) - F.min(x)), "zscore": (F.avg(x), F.stddev_samp(x)), "l2": (F.lit(0.0), F.sqrt(F.sum(x * x))),
+            }[method]
+            stats = fitted.agg(shift.alias("_shift"), divisor.alias("_divisor"))
+        scaled = F.when(F.col("_divisor") != 0, (x - F.col("_shift")) / F.col("_divisor")).otherwise(x)
+        df = df.crossJoin(F.broadcast(stats)).withColumn(c, scaled).drop("_shift", "_divisor")
+    return df

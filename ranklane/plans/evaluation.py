@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ranklane.functions.exprs import safe_div
 from ranklane.functions.frames import descending_prefix_sums
 from ranklane.operators import evaluation as ev
 from ranklane.operators.ratings import current_ratings
@@ -260,6 +261,10 @@ FROM j, w
 def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One report row per (source, model version): regression metrics always, binary and ROC metrics with two labels.
 
+    Sources on the rating scale are compared with the rating and call an item
+    liked from 4 on. The neural source gives probabilities: it is compared with
+    the liked label and calls an item liked from one half on.
+
     The rows are appended to a history table under the session's shared folder
     (one history per data location) and this run's rows are returned.
     """
@@ -269,15 +274,19 @@ def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = scores.select("source", "model_version", "user_id", "item_id", F.col("score").alias("p")).join(
         truth, ["user_id", "item_id"]
     ).withColumn("label", (F.col("y") >= LIKE_THRESHOLD).cast("int"))
-    err = F.col("y") - F.col("p")
+    probability = F.col("source") == "dl"
+    pairs = pairs.withColumn("target", F.when(probability, F.col("label")).otherwise(F.col("y")))
+    err = F.col("target") - F.col("p")
     keys = ["source", "model_version"]
     reg = pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),
+        (1 - safe_div(F.sum(err * err), F.var_pop("target") * F.count(F.lit(1)))).alias("r2"),
+        (1 - safe_div(F.var_pop(err), F.var_pop("target"))).alias("explained_variance"),
         F.countDistinct("label").alias("_labels"),
     )
-    pred = F.col("p") >= 0.5
+    pred = F.col("p") >= F.when(probability, 0.5).otherwise(LIKE_THRESHOLD)
     pos = F.col("label") == 1
     conf = pairs.groupBy(*keys).agg(
         F.count_if(pos & pred).alias("tp"), F.count_if(~pos & pred).alias("fp"),
@@ -299,9 +308,12 @@ def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "n",
         "rmse",
         "mae",
+        "r2",
+        "explained_variance",
         F.when(two, (F.col("tp") + F.col("tn")) / F.col("n")).alias("accuracy"),
         F.when(two & (tp + fp > 0), tp / (tp + fp)).alias("precision"),
         F.when(two & (tp + fn > 0), tp / (tp + fn)).alias("recall"),
+        F.when(two & (2 * tp + fp + fn > 0), 2 * tp / (2 * tp + fp + fn)).alias("f1"),
         F.when(two, F.col("_num") / (F.col("_P") * F.col("_N"))).alias("auc"),
         F.current_timestamp().alias("evaluated_at"),
         F.lit(run_id).alias("run_id"),

@@ -22,7 +22,7 @@ GENRE_VALUES = ("classic", "modern", "budget", "luxury", "eco")
 def profile_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per shopper: age/100, one-hot gender and the log of the number of distinct rating rows."""
     shoppers = read_table(spark, base_dir, "shoppers").select("user_id", "age", "gender")
-    counts = read_table(spark, base_dir, "ratings").dropDuplicates().groupBy("user_id").agg(
+    counts = read_table(spark, base_dir, "ratings").dropDuplicates(["rating_id"]).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("interaction_count")
     )
     df = feat.one_hot(shoppers, "gender", ["male", "female", "other"])
@@ -157,7 +157,7 @@ SELECT column_name, variance, coalesce(variance >= 1.0, false) AS kept FROM v
 
 def merge_feature_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rating features and purchase features per user merged; the purchase set wins the shared column."""
-    ratings = read_table(spark, base_dir, "ratings").dropDuplicates()
+    ratings = read_table(spark, base_dir, "ratings").dropDuplicates(["rating_id"])
     rated = ratings.filter(F.col("rating").cast("double").between(1.0, 5.0)).groupBy("user_id").agg(
         F.avg(F.col("rating").cast("double")).alias("mean_rating"), F.count(F.lit(1)).alias("activity_count")
     )
@@ -327,7 +327,7 @@ FROM c
 
 def interaction_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per distinct rating row: rows of the same (user, item) pair and rows of the same item."""
-    r = read_table(spark, base_dir, "ratings").dropDuplicates().select("rating_id", "user_id", "item_id")
+    r = read_table(spark, base_dir, "ratings").dropDuplicates(["rating_id"]).select("rating_id", "user_id", "item_id")
     pairs = r.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("pair_count"))
     items = r.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_popularity"))
     return (

@@ -113,7 +113,7 @@ def recent_feedback_weighting(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.sum(weight * F.col("rating")) / F.sum(weight)).alias("feedback_score"),
     )
     prior = (
-        read_table(spark, base_dir, "ratings").dropDuplicates()
+        read_table(spark, base_dir, "ratings").dropDuplicates(["rating_id"])
         .filter(F.col("rating").between(1.0, 5.0))
         .groupBy("user_id").agg(F.avg(F.col("rating").cast("double")).alias("prior"))
     )

@@ -41,7 +41,7 @@ def als_personalization(spark: SparkSession, base_dir: str) -> DataFrame:
     split, fit, test RMSE with a tuning flag above 1.0, factor tables and top-10
     recommendations per training user written as Parquet.
     """
-    raw = read_table(spark, base_dir, "ratings").dropDuplicates().filter(F.col("rating").isNotNull())
+    raw = read_table(spark, base_dir, "ratings").dropDuplicates(["rating_id"]).filter(F.col("rating").isNotNull())
     matrix = current_ratings(raw).select("user_id", "item_id", "rating")
     catalog = read_table(spark, base_dir, "products").select("item_id").distinct()
     matrix = matrix.join(catalog, "item_id", "left_semi")

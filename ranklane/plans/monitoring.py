@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklane.plans.events import _VALIDATION_CTE
+from ranklane.plans.events import _FIRST_COPIES_CTE, _VALIDATION_CTE
 from ranklane.operators.events import first_copies
-from ranklane.session import new_output_path
+from ranklane.session import materialize, new_output_path
 from ranklane.sources import read_table
 from ranklane.streaming import bus
 
@@ -99,6 +99,29 @@ SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, events, eve
 """
 
 
+def user_sessions(spark: SparkSession, base_dir: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """User sessions from the bus read as a stream; a pause of over 30 minutes starts a new one.
+
+    The stream appends to an exactly-once event log, and sessions are built over
+    the whole log, so late, repeated and disordered events all find their
+    place. A later call with the same ``out`` folder reads only new files.
+    """
+    out = out or new_output_path(spark, "user_sessions")
+    bus.start_event_log(bus.stream_table(spark, base_dir, "bus_messages", files_per_batch), f"{out}/events", f"{out}/checkpoint").awaitTermination()
+    log = spark.read.parquet(f"{out}/events").filter(F.col("event_type") == "interaction")
+    return materialize(bus.user_sessions(first_copies(log)), "sessions")
+
+
+USER_SESSIONS_SQL = "WITH " + _VALIDATION_CTE + _FIRST_COPIES_CTE + """,
+e AS (SELECT user_text AS user_id, TRY_CAST(ts_text AS TIMESTAMPTZ) AS ts, itype, item_text, eid FROM firsts WHERE etype = 'interaction'),
+g AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, eid) > INTERVAL 30 MINUTE, true) AS apart FROM e),
+n AS (SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY user_id ORDER BY ts, eid ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events, count(*) FILTER (WHERE itype = 'view') AS views,
+       count(*) FILTER (WHERE itype = 'click') AS clicks, count(*) FILTER (WHERE itype = 'like') AS likes, count(DISTINCT item_text) AS items
+FROM n GROUP BY user_id, session
+"""
+
+
 def feedback_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feedback topic consumed as a stream from the start: valid flat messages inserted, the rest dead-lettered."""
     out = new_output_path(spark, "feedback_ingest")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklane.operators import cleaning
+from ranklane.session import materialize
 from ranklane.sources import read_table
 
 
@@ -125,9 +126,9 @@ FROM b
 
 
 def scale_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Purchase amounts scaled five ways; the fitted statistics are a reusable one-row table."""
+    """Purchase amounts scaled five ways; the fitted statistics are written as a one-row table for later use."""
     purchases = read_table(spark, base_dir, "purchases").select("transaction_id", F.col("total_amount").cast("double").alias("x"))
-    stats = cleaning.fit_moments(purchases, "x")
+    stats = materialize(cleaning.fit_moments(purchases, "x"), "amount_statistics")
     return cleaning.scale_columns(purchases, "x", stats)
 
 
@@ -223,3 +224,40 @@ SELECT f.user_id,
        sc.code AS status_code
 FROM f CROSS JOIN st LEFT JOIN gc ON f.gender = gc.gender LEFT JOIN sc ON f.status = sc.status
 """
+
+
+def normalize_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age and monthly income after every missing-value strategy with every scaling method."""
+    shoppers = materialize(read_table(spark, base_dir, "shoppers").select("user_id", "age", "monthly_income"), "profiles")
+    columns = ("age", "monthly_income")
+    out = None
+    for strategy in cleaning.STRATEGIES:
+        filled = materialize(cleaning.fill_missing(shoppers, columns, strategy), "filled_profiles")
+        for method in cleaning.METHODS:
+            part = cleaning.scale_by_method(filled, columns, method).select(F.lit(strategy).alias("strategy"), F.lit(method).alias("method"), "user_id", *[F.round(c, 9).alias(c) for c in columns])
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
+_SCALED = """CASE method WHEN 'log' THEN CASE WHEN {0} > -1 THEN ln(1 + {0}) END ELSE
+  CASE WHEN d_{0} <> 0 THEN ({0} - s_{0}) / d_{0} ELSE {0} END END"""
+
+_SHIFT_AND_DIVISOR = """CASE method WHEN 'minmax' THEN min({0}) WHEN 'zscore' THEN avg({0}) WHEN 'robust' THEN quantile_disc({0}, 0.25) ELSE 0 END AS s_{0},
+  CASE method WHEN 'minmax' THEN max({0}) - min({0}) WHEN 'zscore' THEN stddev_samp({0})
+    WHEN 'robust' THEN quantile_disc({0}, 0.75) - quantile_disc({0}, 0.25) ELSE sqrt(sum({0} * {0})) END AS d_{0}"""
+
+NORMALIZE_PROFILES_SQL = f"""
+WITH p AS (SELECT user_id, CAST(age AS DOUBLE) AS age, monthly_income FROM shoppers),
+filled AS (
+  SELECT 'mean' AS strategy, user_id, coalesce(age, (SELECT avg(age) FROM p)) AS age,
+         coalesce(monthly_income, (SELECT avg(monthly_income) FROM p)) AS monthly_income FROM p
+  UNION ALL
+  SELECT 'median', user_id, coalesce(age, (SELECT quantile_disc(age, 0.5) FROM p)), coalesce(monthly_income, (SELECT quantile_disc(monthly_income, 0.5) FROM p)) FROM p
+  UNION ALL
+  SELECT 'drop', * FROM p WHERE age IS NOT NULL AND monthly_income IS NOT NULL
+),
+m AS (SELECT unnest(['minmax', 'zscore', 'robust', 'log', 'l2']) AS method),
+s AS (SELECT strategy, method, {_SHIFT_AND_DIVISOR.format("age")}, {_SHIFT_AND_DIVISOR.format("monthly_income")} FROM filled, m GROUP BY strategy, method)
+SELECT strategy, method, user_id, round({_SCALED.format("age")}, 9) AS age, round({_SCALED.format("monthly_income")}, 9) AS monthly_income
+FROM filled JOIN s USING (strategy)
+"""

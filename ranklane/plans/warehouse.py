@@ -128,8 +128,7 @@ def etl_incremental_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     target.filter(F.col("zone") == "archive").withColumn("archive_date", utc_date("updated_at")).write.mode(
         "errorifexists"
     ).partitionBy("archive_date").parquet(out + "/archive")
-    compacted_files = max(1, spark.sparkContext.defaultParallelism // 4)
-    target.repartition(compacted_files).write.mode("errorifexists").parquet(out + "/compacted")
+    target.hint("rebalance").write.mode("errorifexists").parquet(out + "/compacted")
     return spark.read.parquet(out + "/compacted")
 
 
@@ -357,7 +356,7 @@ SELECT table_name, rows_removed, rows_kept FROM c
 
 def enrich_ratings_with_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct ratings joined to the latest catalogue row of their item (category, genre, tags, price)."""
-    ratings = read_table(spark, base_dir, "ratings").dropDuplicates()
+    ratings = read_table(spark, base_dir, "ratings").dropDuplicates(["rating_id"])
     products = read_table(spark, base_dir, "products").select("item_id", "category", "genre", "tags", "price", "updated_at", "stock_quantity", "is_active")
     catalog = wh.latest_row_per_key(products, "item_id", ["updated_at", "price", "stock_quantity", "is_active", "category"])
     return ratings.join(catalog, "item_id").select(

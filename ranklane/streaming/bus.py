@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,7 +51,7 @@ def start_event_log(messages: DataFrame, out: str, checkpoint: str, available_no
     """Every valid envelope (all copies) with its parsed fields, partitioned by route."""
     events = ev.valid_events(messages).select(
         "event_id", "event_type", "route", F.col("user_id_text").alias("user_id"), F.col("item_id_text").alias("item_id"),
-        "event_ts", "broker_ts", "topic", "kafka_partition", "kafka_offset",
+        "interaction_type", "event_ts", "broker_ts", "topic", "kafka_partition", "kafka_offset",
     )
     return _start(events, out, checkpoint, available_now, ["route"])
 
@@ -92,6 +92,28 @@ def per_minute_throughput(events: DataFrame, time_col: str = "event_ts", user_co
     )
 
 
+def user_sessions(events: DataFrame, gap: str = "INTERVAL 30 MINUTES") -> DataFrame:
+    """Sessions per user: an event belongs to the session of the one before it if it follows within ``gap``.
+
+    Sessions are first built inside each UTC day and then joined over midnight,
+    so the events of a very busy user are spread over as many tasks as days.
+    """
+    day = F.floor(F.unix_micros("event_ts") / F.lit(86_400_000_000))
+    by_day = Window.partitionBy("user_id", "_day").orderBy("event_ts", "event_id")
+    apart = F.coalesce(F.col("event_ts") - F.lag("event_ts").over(by_day) > F.expr(gap), F.lit(True))
+    rows = events.withColumn("_day", day).withColumn("_apart", apart)
+    rows = rows.withColumn("_part", F.last(F.when(F.col("_apart"), F.col("event_ts")), ignorenulls=True).over(by_day))
+    parts = rows.groupBy("user_id", "_part").agg(F.max("event_ts").alias("_end"))
+    by_user = Window.partitionBy("user_id").orderBy("_part")
+    new = F.coalesce(F.col("_part") - F.lag("_end").over(by_user) > F.expr(gap), F.lit(True))
+    parts = parts.withColumn("_new", new).withColumn("session_start", F.last(F.when(F.col("_new"), F.col("_part")), ignorenulls=True).over(by_user))
+    kind = F.col("interaction_type")
+    return rows.join(parts.select("user_id", "_part", "session_start"), ["user_id", "_part"]).groupBy("user_id", "session_start").agg(
+        F.max("event_ts").alias("session_end"), F.count(F.lit(1)).alias("events"), F.count_if(kind == "view").alias("views"),
+        F.count_if(kind == "click").alias("clicks"), F.count_if(kind == "like").alias("likes"), F.countDistinct("item_id").alias("items"),
+    )
+
+
 def request_metrics(requests: DataFrame) -> DataFrame:
     """Totals, successes, failures, error percentage and mean latency per endpoint (batch or streaming frame)."""
     counts = requests.groupBy("endpoint").agg(
