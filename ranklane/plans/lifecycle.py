@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ from ranklane.streaming import bus
 
 FOLDS = 5
 SEED = 42
+#: Trials of a settings search that run side by side, so that their small steps fill the cluster.
+TRIALS_AT_ONCE = 4
 
 
 def _fit(ratings: DataFrame, rank: int = 10, reg: float = 0.1) -> tuple[DataFrame, DataFrame]:
@@ -88,22 +93,32 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     split = materialize(assign_split(matrix.withColumn("_pair", F.concat_ws(":", "user_id", "item_id")), "_pair").drop("_pair"), "grid_split")
     train = split.filter(F.col("split") == "train").drop("split")
     valid = split.filter(F.col("split") == "validation").drop("split")
-    trials = []
-    for rank, reg in itertools.product((5, 10), (0.05, 0.1)):
+    examples, checks = (rows.select(F.col("user_id").alias("u"), F.col("item_id").alias("i"), F.col("rating").alias("y")) for rows in (train, valid))
+
+    def als(rank: int, reg: float) -> list[dict]:
         rmse = _held_out_rmse(valid, *_fit(train, rank, reg))[1]
-        trials.append({"model": "als", "rank": rank, "regularization": reg, "epochs": 10, "validation_rmse": rmse})
-    for lr, batches in itertools.product((0.05, 0.5), (1, 2)):
+        return [{"model": "als", "rank": rank, "regularization": reg, "epochs": 10, "validation_rmse": rmse}]
+
+    def sgd(lr: float, batches: int) -> list[dict]:
         users, items, _ = fx.train_factors(train, fx.SgdConfig(rank=10, epochs=3, lr=lr, reg=0.02, batches=batches))
         rmse = _held_out_rmse(valid, users, items)[1]
-        trials.append({"model": "sgd", "rank": 10, "learning_rate": lr, "regularization": 0.02, "batches": batches, "epochs": 3, "validation_rmse": rmse})
-    examples, checks = (rows.select(F.col("user_id").alias("u"), F.col("item_id").alias("i"), F.col("rating").alias("y")) for rows in (train, valid))
-    for size, dropout, batch in itertools.product((8, 16), (0.0, 0.2), (32, 128)):
+        return [{"model": "sgd", "rank": 10, "learning_rate": lr, "regularization": 0.02, "batches": batches, "epochs": 3, "validation_rmse": rmse}]
+
+    def network(size: int, dropout: float, batch: int) -> list[dict]:
         cfg = neural.MlpConfig(hidden=(32,), embedding_dim=size, dropout=dropout, batch_size=batch, output="linear", lr=0.005, epochs=2)
-        for epoch in neural.train_mlp(examples, checks, cfg)[2].collect():  # one row per epoch
-            trials.append({
-                "model": "network", "learning_rate": cfg.lr, "regularization": cfg.l2, "embedding_size": size, "dropout": dropout,
-                "batch_size": batch, "epochs": epoch["epoch"] + 1, "validation_rmse": epoch["validation_loss"] ** 0.5,
-            })
+        return [{
+            "model": "network", "learning_rate": cfg.lr, "regularization": cfg.l2, "embedding_size": size, "dropout": dropout,
+            "batch_size": batch, "epochs": epoch["epoch"] + 1, "validation_rmse": epoch["validation_loss"] ** 0.5,
+        } for epoch in neural.train_mlp(examples, checks, cfg)[2].collect()]  # one row per epoch
+
+    grid = [
+        *(partial(als, *x) for x in itertools.product((5, 10), (0.05, 0.1))),
+        *(partial(sgd, *x) for x in itertools.product((0.05, 0.5), (1, 2))),
+        *(partial(network, *x) for x in itertools.product((8, 16), (0.0, 0.2), (32, 128))),
+    ]
+    with ThreadPoolExecutor(TRIALS_AT_ONCE) as pool:
+        done = [pool.submit(inheritable_thread_target(trial)) for trial in grid]
+        trials = [row for trial in done for row in trial.result()]
     table = spark.createDataFrame(
         trials, "model string, rank int, learning_rate double, regularization double, batches int, embedding_size int, "
         "dropout double, batch_size int, epochs int, validation_rmse double"
