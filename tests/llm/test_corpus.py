@@ -179,6 +179,16 @@ def test_word_scores_and_base_counts(docs, empty):
     assert mixing.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_word_order_counts(spark):
+    rng = np.random.default_rng(3)
+    # Made up for the test: in training texts every word has one successor.
+    ring = lambda k, n: [WORDS[(k + i) % len(WORDS)] for i in range(n)]
+    rows = [(k, " ".join(ring(k, 20 + k % 7))) for k in range(60)] + [(100, " ".join(ring(5, 12))), (101, " ".join(rng.permutation(ring(5, 12))))]
+    got = rows_of(mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), F.col("doc_id") < 100))
+    assert got[100]["base_score"] == pytest.approx(got[101]["base_score"])
+    assert got[100]["score"] > got[101]["score"] + 5
+
+
 def test_toxicity_and_language_on_held_out_texts(spark):
     rng = np.random.default_rng(4)
     # Made up for the test: one word marks toxic texts, and two languages have their own words.
