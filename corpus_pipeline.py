@@ -35,10 +35,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id. Documents without an id all stay."""
-    found = simhash.near_duplicates(docs)
-    kept = found.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.filter("doc_id is null"))
+    """One document of each group of near-duplicates: the one with the smallest id. Documents without an id all stay.
+
+    Different texts may share an id, so a document is known by its id and a hash of its text.
+    """
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash")))
+    rows = _whole(docs).withColumn("row", row)
+    kept = simhash.near_duplicates(rows, doc_id="row").filter(F.col("row") == F.col("component_id")).select("row").distinct()
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*").unionByName(docs.filter("doc_id is null"))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

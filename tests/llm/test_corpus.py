@@ -219,3 +219,11 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, data_root):
         assert left.columns == found.columns and 0 < left.count() < found.count()
         found = left
     assert found.count() == found.select("text").distinct().count()
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    one, two, three = (" ".join(np.random.default_rng(k).choice(WORDS, 60)) for k in range(3))
+    # Made up for the test: id 1 has two texts, one of them twice, and a copy of the other has id 2.
+    rows = [(1, one), (1, one), (1, two), (2, two), (3, three), (None, three), (4, None), (5, "")]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, one), (1, two), (3, three), (None, three), (4, None)], key=str)
