@@ -62,16 +62,16 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         trim(self.known, REMEMBERED)
-        whole, parts = set(), []
-        for w in words - self.known.keys():
+        whole, parts, known = set(), [], self.known
+        for w in [w for w in words if w not in known]:
             core = w.rstrip(_MARKS)
-            if core and len(core) < len(w) and core.decode()[-1].isalnum():
+            if core and len(core) < len(w) and core.decode().lower()[-1].isalnum():
                 parts.append((w, core, w[len(core) :]))
                 whole.update((core, w[len(core) :]))
             else:
                 whole.add(w)
         letters, others = [], []
-        for w in whole - self.known.keys():
+        for w in [w for w in whole if w not in known]:
             (letters if w.decode().isalpha() else others).append(w)
         for new in (letters, others):
             for k in range(0, len(new), 1000):

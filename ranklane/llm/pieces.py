@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField
 from sentencepiece import SentencePieceProcessor
 
 from ranklane.llm.texts import Texts, map_texts, mix, trim
@@ -27,7 +27,7 @@ from ranklane.sources.tables import read_table
 
 SPACE = "▁"
 #: Words whose ids a Python worker remembers, at about 200 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Longer words are first cut between characters that no piece holds side by side.
 LONG = 24
 _MARKS = ".,;:!?#$%&*|"
@@ -208,7 +208,7 @@ class PieceEncoder:
         """Ids of words; each has one space before it that is not written, and maybe more that are."""
         cut = [self._cut(SPACE + w.lstrip(" ")) for w in new]
         by_length: dict[int, list[str]] = {}
-        for p in {p for parts in cut for p in parts} - self.parts.keys():
+        for p in {p for parts in cut for p in parts if p not in self.parts}:
             by_length.setdefault(len(p), []).append(p)
         for same in by_length.values():
             for k in range(0, len(same), block := max(1, (1 << 18) // len(same[0]))):
@@ -240,7 +240,7 @@ class PieceEncoder:
                 split.append(t.split(" ") if t else [])
         trim(self.known, REMEMBERED)
         trim(self.parts, REMEMBERED)
-        self._learn(list(set().union(*split) - self.known.keys()))
+        self._learn([w for w in set().union(*split) if w not in self.known])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -252,27 +252,47 @@ def _lists(packed: Sequence[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
 
-def encode_pieces(df: DataFrame, model_file: str, text: str | Column = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """``keep`` and ``ids``, the piece ids of each whole text; null and empty texts have none."""
+def _decode(surface: Sequence[bytes], ids: Sequence[int]) -> str:
+    return b"".join(map(surface.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
+
+
+def encode_pieces(df: DataFrame, model_file: str, text: str | Column = "text", keep: Sequence[str] = ("doc_id",), check: bool = False) -> DataFrame:
+    """``keep`` and ``ids``, the piece ids of each whole text; null and empty texts have none.
+
+    With ``check``, ``restored`` says whether decoding the ids gives the text
+    back. Repeated rows are encoded each; an empty table stays empty. Columns
+    that are not kept are not read. A text is worked on as a whole, so it must
+    fit a task's memory about 50 times over.
+    """
     vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file))
 
     def start():
         if model_file not in _ENCODERS:
             _ENCODERS[model_file] = PieceEncoder(vocabulary.value)
-        return lambda texts: [_lists(_ENCODERS[model_file].encode(texts.as_strings()))]
+        encoder = _ENCODERS[model_file]
 
-    return map_texts(df, text, keep, [StructField("ids", ArrayType(IntegerType()))], start, slice_bytes=2 << 20)
+        def compute(texts: Texts) -> list:
+            strings = texts.as_strings()
+            packed = encoder.encode(strings)
+            same = [_decode(encoder.v.surface, np.frombuffer(p, "<i4").tolist()) == t for p, t in zip(packed, strings)] if check else []
+            return [_lists(packed), *[pa.array(same, pa.bool_())] * check]
+
+        return compute
+
+    return map_texts(df, text, keep, [StructField("ids", ArrayType(IntegerType())), *[StructField("restored", BooleanType())] * check], start, slice_bytes=2 << 20)
 
 
 def decode_pieces(df: DataFrame, model_file: str, ids: str = "ids", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """``keep`` and ``decoded``, the text of each list of ids; a null list gives an empty text. Broken UTF-8 becomes U+FFFD."""
+    """``keep`` and ``decoded``, the text of each list of ids; a null list gives an empty text. Broken UTF-8 becomes U+FFFD.
+
+    Repeated rows are decoded each; an empty table stays empty.
+    """
     surface = df.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file).surface)
     schema = df.select(*keep, F.lit("").alias("decoded")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = surface.value.__getitem__
         for batch in batches:
-            texts = [b"".join(map(piece, own.values.to_numpy().tolist() if own.is_valid else [])).removeprefix(b" ").decode("utf-8", "replace") for own in batch.column(len(keep))]
+            texts = [_decode(surface.value, own.values.to_numpy().tolist() if own.is_valid else []) for own in batch.column(len(keep))]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(texts, pa.string())], names=schema.fieldNames())
 
     return df.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)], F.col(ids).alias("ids")).mapInArrow(run, schema)
@@ -281,6 +301,5 @@ def decode_pieces(df: DataFrame, model_file: str, ids: str = "ids", keep: Sequen
 def document_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives its text back."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = decode_pieces(encode_pieces(docs, model, keep=["doc_id", "text"]), model, keep=["doc_id", "text", "ids"])
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", (F.col("decoded") == F.col("text")).alias("restored"))
+    encoded = encode_pieces(read_table(spark, sf_dir, "documents"), model, check=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "restored")

@@ -54,16 +54,32 @@ def test_token_counts_equal_the_library(docs, empty):
     assert token_counts.count_tokens(empty, model("byte_bpe_50k.json")).count() == 0
 
 
-def test_pieces_equal_the_library_and_decode(docs):
+def test_pieces_equal_the_library_and_decode(docs, empty):
     from sentencepiece import SentencePieceProcessor
 
     path = model("piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
-    encoded = pieces.encode_pieces(docs, path)
+    encoded = pieces.encode_pieces(docs, path, check=True)
     decoded = rows_of(pieces.decode_pieces(encoded, path, keep=["doc_id", "ids"]))
     for k, text in enumerate(TEXTS):
         assert decoded[k]["ids"] == library.encode(text or "")
         assert decoded[k]["decoded"] == (text or "").replace("▁", " ")
+    assert [r["doc_id"] for r in encoded.filter("not restored").collect()] == [len(TEXTS) - 1]
+    assert pieces.decode_pieces(pieces.encode_pieces(empty, path), path).count() == 0
+
+
+def test_odd_words_get_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+
+    # Made up for the test: random strings of characters that tokenizers treat apart.
+    odd = [*"abcXYZ09 \n\t.,;:!?#$%&*|()\"'<>_-İßéΣςŉ\u0307\u200d日\xa0\u2028½ـन\U0001f600\x1f\x85", "'s", "'ll", "<|endoftext|>"]
+    rng = np.random.default_rng(7)
+    texts = ["".join(rng.choice(odd, rng.integers(30))) for _ in range(5000)] + ["İ|", "aİ."]
+    with open(model("word_bpe_49k.json"), encoding="utf-8") as f:
+        content = f.read()
+    words, library = packing.WordEncoder(content), Tokenizer.from_str(content)
+    for text, ids in zip(texts, words.encode(packing.Texts.of(texts))):
+        assert np.frombuffer(ids, words.kind).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_gives_every_id_back(docs, empty):
