@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ def count_words(df: DataFrame, text: str | Column = "text", least_length: int =
 def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers and letters (a row per word) of the words of each length."""
     data = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
-    sizes = pa.compute.binary_length(words).to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(words).to_numpy(zero_copy_only=False)
     starts = np.cumsum(sizes) - sizes
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
