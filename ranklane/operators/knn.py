@@ -8,13 +8,12 @@ dot products plus closed-form corrections:
 * users: G(u,v) = sum_i r_ui r_vi - M m_u m_v
 * items: H(i,j) = sum_u r_ui r_uj - a_i - a_j + S, with a_i = sum_u r_ui m_u, S = sum_u m_u^2
 
-The dot products are computed in blocks. Entities are hashed into ``nb`` blocks,
-every rating row is sent to the ``nb`` block pairs its block takes part in, and
-each block pair is multiplied in NumPy inside ``applyInPandas``. Each pair keeps
-only the best ``k`` partners per entity, so the shuffle after it carries at most
-``nb * k`` rows per entity. A hot item rated by a third of all users therefore
-costs no more than any other column of a block product: no per-item pair list
-is ever materialised, and every group is bounded by the block size.
+Up to a few thousand entities, the dot products are computed in blocks: entities
+are hashed into ``nb`` blocks, every rating row is sent to the ``nb`` block pairs
+its block takes part in, and each block pair is multiplied in NumPy inside
+``applyInPandas`` and keeps only the best ``k`` partners per entity. Beyond that,
+each rating would be copied too often, and co-rated pairs are found by a sparse
+join instead (``corated``). Both are exact.
 
 Neighbours are pairs with at least one co-rated dimension and positive
 similarity, never the entity itself and never a zero-norm vector.
@@ -26,16 +25,16 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ranklane.functions.frames import ordered_positions, top_k
+from ranklane.operators.corated import MOST_RATERS, TIE_DIGITS, corated_neighbours
 
 _CHUNK = 2048
-# Scores are ranked on this many decimals so that mathematically equal scores,
-# which floating-point order can leave a few ulps apart, fall to the id tie-break.
-TIE_DIGITS = 12
+# Beyond this many blocks, a sparse join of co-rated pairs moves less than a copy of every rating per block.
+_MOST_BLOCKS = 4
 
 
 def _block_count(n_entities: int, n_rows: int, entities_per_block: int, rows_per_block: int, cores: int = 1) -> int:
@@ -191,6 +190,14 @@ def centred_cosine_neighbours(
     )
 
 
+def _by_join(matrix: DataFrame, entity_col: str, dim_col: str, value_col: str, stats: DataFrame, a: Column, b: Column, q: Column, k: int, most_raters: int) -> DataFrame:
+    """The ``k`` nearest co-rated partners by the sparse join; ``a``, ``b`` and ``q`` as ``corated_neighbours`` reads them."""
+    entries = matrix.select(F.col(entity_col).cast("long").alias("e"), F.col(dim_col).cast("long").alias("d"), F.col(value_col).cast("double").alias("v"))
+    own = stats.select(F.col(entity_col).cast("long").alias("e"), "n", a.alias("a"), b.alias("b"), q.alias("q"))
+    found = corated_neighbours(entries, own, k, most_raters)
+    return found.select(F.col("e").alias(entity_col), F.col("f").alias("neighbor_id"), F.col("s").alias("similarity"), F.col("rank").cast("int").alias("rank"))
+
+
 def _sizes(matrix: DataFrame, user_col: str, item_col: str) -> tuple[int, int, int]:
     row = matrix.agg(
         F.count(F.lit(1)).alias("n"),
@@ -208,6 +215,7 @@ def user_neighbours(
     rating_col: str = "rating",
     entities_per_block: int = 2000,
     candidates: str = "co_rated",
+    most_raters: int = MOST_RATERS,
 ) -> DataFrame:
     """Top-k users per user by centred cosine: ``user_id, neighbor_id, similarity, rank``.
 
@@ -226,6 +234,8 @@ def user_neighbours(
         F.lit(0.0).alias("l"),
         F.when(g_self > 0, F.sqrt(g_self)).otherwise(F.lit(0.0)).alias("n"),
     )
+    if candidates == "co_rated" and n_users > _MOST_BLOCKS * entities_per_block:
+        return _by_join(matrix, user_col, item_col, rating_col, stats, F.lit(0.0), F.lit(m) * F.col("p"), F.col("p"), k, most_raters)
     return centred_cosine_neighbours(
         matrix, user_col, item_col, rating_col, stats, -m, 0.0, k, n_users, n_rows, user_col, "neighbor_id",
         entities_per_block=entities_per_block, candidates=candidates,
@@ -239,6 +249,7 @@ def item_neighbours(
     item_col: str = "item_id",
     rating_col: str = "rating",
     entities_per_block: int = 2000,
+    most_raters: int = MOST_RATERS,
 ) -> DataFrame:
     """Top-k items per item by cosine of item columns of the user-centred matrix."""
     n_rows, n_users, n_items = _sizes(matrix, user_col, item_col)
@@ -258,6 +269,8 @@ def item_neighbours(
         (-F.col("_a")).alias("l"),
         F.when(h_self > 0, F.sqrt(h_self)).otherwise(F.lit(0.0)).alias("n"),
     )
+    if n_items > _MOST_BLOCKS * entities_per_block:
+        return _by_join(matrix, item_col, user_col, rating_col, stats, F.col("l") + F.lit(s_value), F.lit(1.0), -F.col("l"), k, most_raters)
     return centred_cosine_neighbours(
         matrix, item_col, user_col, rating_col, stats, 0.0, s_value, k, n_items, n_rows, item_col, "neighbor_id",
         entities_per_block=entities_per_block,
