@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ranklane.session import materialize
+
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -98,20 +100,20 @@ def spread_rows(df: DataFrame) -> DataFrame:
     return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
 
 
-def ordered_positions(df: DataFrame, value_col: str, id_col: str, out: str = "position", buckets: int = 64) -> DataFrame:
+def ordered_positions(df: DataFrame, value_col: str, id_col: str, out: str = "position") -> DataFrame:
     """1-based positions in (value descending, id ascending) order without a global window.
 
-    Rows are cut into value ranges at approximate quantiles (equal values share
-    a range), each range is counted, ranges get offsets from the counts of the
-    ranges above them, and a window inside each range numbers its rows.
+    The rows are sorted in ranges of value and id, so that equal values may span
+    several ranges, and written once; each range then starts after the sum of
+    the ones before it. Only one count per range reaches the driver.
     """
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(F.col(value_col), fractions, 1000).alias("_cuts"))
-    x = F.col(value_col)
-    bucketed = df.crossJoin(F.broadcast(cuts)).withColumn("_b", F.size(F.filter(F.col("_cuts"), lambda c: c < x))).drop("_cuts")
-    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy("_b").orderBy(x.desc(), F.col(id_col).asc())
-    numbered = bucketed.withColumn("_rn", F.row_number().over(inside))
-    return numbered.join(F.broadcast(offsets), "_b").withColumn(out, F.col("_off") + F.col("_rn")).drop("_b", "_off", "_rn")
+    order = [F.col(value_col).desc(), F.col(id_col).asc()]
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    placed = materialize(placed, "ordered").withColumn("_range", F.shiftright("_at", 33))
+    counts = sorted((r["_range"], r["count"]) for r in placed.groupBy("_range").count().collect())
+    before, rows = 0, []
+    for name, n in counts:
+        rows.append((name, before - (name << 33) + 1))
+        before += n
+    starts = F.broadcast(df.sparkSession.createDataFrame(rows, "_range long, _start long"))
+    return placed.join(starts, "_range").withColumn(out, F.col("_at") + F.col("_start")).drop("_at", "_range", "_start")

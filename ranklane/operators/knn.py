@@ -35,6 +35,8 @@ from ranklane.operators.corated import MOST_RATERS, TIE_DIGITS, corated_neighbou
 _CHUNK = 2048
 # Beyond this many blocks, a sparse join of co-rated pairs moves less than a copy of every rating per block.
 _MOST_BLOCKS = 4
+# Positions of a common order that are broadcast, since every user asks for them.
+_HEAD = 1000
 
 
 def _block_count(n_entities: int, n_rows: int, entities_per_block: int, rows_per_block: int, cores: int = 1) -> int:
@@ -351,37 +353,45 @@ def item_popularity(matrix: DataFrame, user_col: str = "user_id", item_col: str
 
 
 def popularity_positions(matrix: DataFrame, user_col: str = "user_id", item_col: str = "item_id") -> DataFrame:
-    """Items in popularity order: ``item_id, popularity, position`` (1 = most raters, ties by lower id).
-
-    Positions come from value-range buckets with offsets (no global window), so
-    no task holds the whole catalogue unless one popularity value does.
-    """
-    pop = item_popularity(matrix, user_col, item_col)
-    return ordered_positions(pop, "popularity", item_col, "position")
+    """Items in popularity order: ``item_id, popularity, position`` (1 = most raters, ties by lower id)."""
+    return ordered_positions(item_popularity(matrix, user_col, item_col), "popularity", item_col, "position")
 
 
-def recommend_popular(
+def first_unseen(
+    positions: DataFrame,
     matrix: DataFrame,
     users: DataFrame,
-    n: int = 5,
+    n: int,
     user_col: str = "user_id",
     item_col: str = "item_id",
 ) -> DataFrame:
-    """For every user, the n most popular items they have not rated (ties by lower item id).
+    """For every user, the first n items of one common order that they have not rated, with ``position`` and ``rank``.
 
-    A user who rated h items skips at most h of the popular head, so the answer
-    lies in positions 1..n+h. Each user expands to exactly those n+h positions,
-    which are equi-joined to the position table, so the work is linear in
-    (users x n) + ratings with no cross product; a user with a long history only
-    costs rows in proportion to that history.
+    A user who rated h items skips at most h of the head, so the answer lies in
+    positions 1..n+h. Each user expands to exactly those n+h positions, so the
+    work is linear in (users x n) + ratings with no cross product. The first
+    positions, which every user asks for, are broadcast; only the few rows of
+    long histories are joined to the rest of the order.
     """
-    positions = popularity_positions(matrix, user_col, item_col)
     history = matrix.groupBy(user_col).agg(F.count(F.lit(1)).alias("_h"))
     everyone = users.select(user_col).distinct().join(history, user_col, "left").fillna(0, ["_h"])
-    wanted = everyone.select(user_col, F.explode(F.sequence(F.lit(1), F.col("_h") + F.lit(n))).alias("position"))
-    candidates = wanted.join(positions, "position")
+    wanted = everyone.select(user_col, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_h") + F.lit(n))).alias("position"))
+    head, rest = F.col("position") <= _HEAD, F.col("position") > _HEAD
+    candidates = wanted.filter(head).join(F.broadcast(positions.filter(head)), "position")
+    candidates = candidates.unionByName(wanted.filter(rest).join(positions.filter(rest), "position"))
     unseen = candidates.join(matrix.select(user_col, item_col), [user_col, item_col], "left_anti")
-    ranked = top_k(unseen, [user_col], [F.col("position").asc()], n)
+    return top_k(unseen, [user_col], [F.col("position").asc()], n)
+
+
+def recommend_popular(
+    matrix: DataFrame,
+    users: DataFrame,
+    n: int = 5,
+    user_col: str = "user_id",
+    item_col: str = "item_id",
+) -> DataFrame:
+    """For every user, the n most popular items they have not rated (ties by lower item id)."""
+    ranked = first_unseen(popularity_positions(matrix, user_col, item_col), matrix, users, n, user_col, item_col)
     return ranked.select(user_col, item_col, F.col("popularity").cast("long"), F.col("rank").cast("int"))
 
 
