@@ -109,7 +109,7 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
         return [{
             "model": "network", "learning_rate": cfg.lr, "regularization": cfg.l2, "embedding_size": size, "dropout": dropout,
             "batch_size": batch, "epochs": epoch["epoch"] + 1, "validation_rmse": epoch["validation_loss"] ** 0.5,
-        } for epoch in neural.train_mlp(examples, checks, cfg)[2].collect()]  # one row per epoch
+        } for epoch in neural.train_mlp(examples, checks, cfg)[2].filter("epoch >= 0").collect()]  # one row per epoch
 
     grid = [
         *(partial(als, *x) for x in itertools.product((5, 10), (0.05, 0.1))),

@@ -21,12 +21,12 @@ def _examples(spark: SparkSession, base_dir: str, label: F.Column) -> tuple[Data
 
 
 def neural_classifier_training(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two-tower 50-d embeddings -> ReLU 128/64/32 (dropout 0.2) -> sigmoid on liked labels; early stopping.
+    """Two-tower 50-d embeddings -> ReLU 128/64/32 (dropout 0.2, batch normalisation) -> sigmoid on liked labels; early stopping.
 
-    Returns the per-epoch training and validation loss, validation accuracy and the best epoch.
+    Returns the per-epoch training and validation loss, validation accuracy and the best epoch; epoch -1 answers the average label.
     """
     train, valid = _examples(spark, base_dir, (F.col("rating") >= LIKE_THRESHOLD).cast("double"))
-    cfg = neural.MlpConfig(hidden=(128, 64, 32), dropout=0.2, output="sigmoid", epochs=5, patience=2)
+    cfg = neural.MlpConfig(hidden=(128, 64, 32), dropout=0.2, output="sigmoid", epochs=5, patience=2, normalise=True)
     _, _, history, _ = neural.train_mlp(train, valid, cfg)
     return history
 

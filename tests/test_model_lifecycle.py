@@ -50,9 +50,10 @@ def test_warm_start_gives_vectors_to_new_ids(spark):
 def test_networks_beat_the_constant_answer_on_held_out_rows(spark):
     rows = [(u, i, r, (u * 7 + i * 3) % 5 == 0) for u, i, r in _planted(60, 40, 0.7, 3)]
     table = spark.createDataFrame(rows, "u long, i long, r double, held boolean")
-    for output, label in (("sigmoid", (F.col("r") >= 4).cast("double")), ("linear", F.col("r"))):
+    liked = (F.col("r") >= 4).cast("double")
+    for output, label, normalise in (("sigmoid", liked, False), ("sigmoid", liked, True), ("linear", F.col("r"), False)):
         train, held = (table.filter(F.col("held") == flag).select("u", "i", label.alias("y")) for flag in (False, True))
-        cfg = neural.MlpConfig(hidden=(32, 16), embedding_dim=8, dropout=0.0, output=output, lr=0.005, epochs=6, batch_size=32)
+        cfg = neural.MlpConfig(hidden=(32, 16), embedding_dim=8, dropout=0.0, output=output, lr=0.005, epochs=6, batch_size=32, normalise=normalise)
         best = neural.train_mlp(train, held, cfg)[2].filter("is_best").first()
         y = np.array([r["y"] for r in held.collect()])
         if output == "sigmoid":

@@ -195,6 +195,27 @@ def test_mlp_gradient_matches_finite_differences():
     assert dx[2, 1] == pytest.approx(num, rel=1e-4, abs=1e-6)
 
 
+def test_normalised_mlp_gradient_matches_finite_differences():
+    cfg = neural.MlpConfig(hidden=(5, 4), embedding_dim=3, dropout=0.0, output="linear", normalise=True)
+    rng = np.random.default_rng(0)
+    theta = neural._init_dense(cfg) + rng.normal(size=len(neural._init_dense(cfg))) * 0.1
+    x, y = rng.normal(size=(9, 6)), rng.normal(size=9)
+    loss = lambda x, theta: neural._forward_backward(x, y, theta, cfg, True, rng)[0]
+    _, grad, dx, _ = neural._forward_backward(x, y, theta, cfg, True, rng)
+    running = neural._statistics(cfg)
+    assert running.sum() == 2 * (5 + 4)
+    for k in np.flatnonzero(~running):
+        step = np.zeros_like(theta)
+        step[k] = 1e-6
+        assert grad[k] == pytest.approx((loss(x, theta + step) - loss(x, theta - step)) / 2e-6, rel=1e-3, abs=1e-5)
+    step = np.zeros_like(x)
+    step[2, 1] = 1e-6
+    assert dx[2, 1] == pytest.approx((loss(x + step, theta) - loss(x - step, theta)) / 2e-6, rel=1e-3, abs=1e-5)
+    # With the block's own means as running means, answers do not depend on training or not.
+    theta[running] = grad[running]
+    assert np.allclose(neural._forward_backward(x, y, theta, cfg, False, rng)[3], neural._forward_backward(x, y, theta, cfg, True, rng)[3])
+
+
 def test_factor_changes_check_rank(spark):
     base = spark.createDataFrame([(1, [0.1, 0.2]), (2, [0.3, 0.4])], "user_id long, features array<double>")
     changes = spark.createDataFrame(
