@@ -10,9 +10,10 @@ from ranklane.functions.frames import spread_rows, top_k
 from ranklane.operators import factors as fx
 from ranklane.operators.cleaning import standardize_text
 from ranklane.operators.ratings import current_ratings
+from ranklane.operators.vectors import indexed_neighbours
 from ranklane.operators.warehouse import latest_row_per_key
 from ranklane.plans.exports import assign_split
-from ranklane.session import new_output_path
+from ranklane.session import materialize, new_output_path
 from ranklane.sources import read_table
 
 TOP_N = 10
@@ -157,10 +158,15 @@ def mf_recommend_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return fx.blocked_top_k(itf, uf, TOP_N, "item_id", "user_id", "item_id", "user_id")
 
 
-def similar_items_by_embedding(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top 10 most similar other items per item by cosine of the learned item vectors."""
+def similar_items_by_embedding(spark: SparkSession, base_dir: str, exact: bool = False) -> DataFrame:
+    """Top 10 most similar other items per item by cosine of the learned item vectors.
+
+    Searched through an index of cells that finds nine in ten of the nearest items or more; ``exact`` compares all pairs.
+    """
     _, _, itf = _als_factors(spark, base_dir)
-    unit = fx.normalise(itf)
+    unit = materialize(fx.normalise(itf), "item_vectors")
+    if not exact:
+        return indexed_neighbours(unit, TOP_N, "item_id", "similar_item_id")
     return fx.blocked_top_k(unit, unit.withColumnRenamed("item_id", "other_id"), TOP_N, "item_id", "other_id",
                             "item_id", "similar_item_id", include_self=False)
 
