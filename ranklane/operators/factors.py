@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from ranklane.functions.arrays import best_per_row
 from ranklane.functions.frames import top_k
+from ranklane.operators.strata import block_count, update_per_rating
 from ranklane.session import ensure_checkpoint_dir, materialize
 
 TIE_DIGITS = 12
@@ -129,7 +130,8 @@ class SgdConfig:
 
     ``mode``: "sgd" applies p += lr * (sum e q - reg n p) per step (per-rating
     updates summed over a batch); "gd" applies the full-batch gradient 2 sum e q
-    without reg, then shrinks every vector by (1 - reg).
+    without reg, then shrinks every vector by (1 - reg); "per_rating" moves both
+    vectors after every single rating, in blocks that share no user or item.
     ``average`` divides each entity's summed update by its number of ratings in
     the batch, which keeps hot items from diverging.
     ``lr_decay``: lr_t = lr_{t-1} / (1 + lr_decay * t), compounding.
@@ -173,6 +175,7 @@ def train_factors(ratings: DataFrame, cfg: SgdConfig, weight_col: str | None = N
     data = materialize(data, "sgd_ratings")
     P = _starting_factors(data, "u", users, user_col, cfg, cfg.seed)
     Q = _starting_factors(data, "i", items, item_col, cfg, cfg.seed + 1)
+    blocks = block_count(data) if cfg.mode == "per_rating" else 0
     lr = cfg.lr
     history = []
     small = 0
@@ -181,7 +184,9 @@ def train_factors(ratings: DataFrame, cfg: SgdConfig, weight_col: str | None = N
         if epoch > 0 and cfg.lr_decay:
             lr = lr / (1.0 + cfg.lr_decay * epoch)
         reg = cfg.reg if cfg.reg_final is None else cfg.reg + (cfg.reg_final - cfg.reg) * epoch / max(1, cfg.epochs - 1)
-        for b in range(cfg.batches):
+        if blocks:
+            P, Q = update_per_rating(data, P, Q, lr, reg, blocks, cfg.seed + epoch)
+        for b in range(0 if blocks else cfg.batches):
             batch = data.filter(F.col("_batch") == b) if cfg.batches > 1 else data
             P, Q = _step(batch, P, Q, lr, reg, cfg)
         loss_row = factor_loss(data.select(F.col("u").alias("user_id"), F.col("i").alias("item_id"), F.col("r").alias("rating")),

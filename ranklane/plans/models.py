@@ -115,13 +115,14 @@ def init_factors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mf_sgd_training(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Loss history of four synchronous factor trainers: mini-batch SGD, full-batch GD, confidence-weighted, scheduled."""
+    """Loss history of five factor trainers: mini-batch SGD, full-batch GD, confidence-weighted, scheduled, and one that updates per rating."""
     matrix = rating_matrix(spark, base_dir).withColumn("confidence", F.when(F.col("rating") >= 4, 1.5).otherwise(1.0))
     runs = {
         "sgd": (fx.SgdConfig(epochs=5, batches=2), None),
         "full_batch_gd": (fx.SgdConfig(epochs=5, mode="gd", lr=0.01, reg=0.001), None),
         "confidence_weighted": (fx.SgdConfig(epochs=5), "confidence"),
         "scheduled": (fx.SgdConfig(epochs=8, lr_decay=0.1, reg_final=0.05, tolerance=1e-3, patience=2), None),
+        "per_rating": (fx.SgdConfig(epochs=5, mode="per_rating"), None),
     }
     parts = []
     for name, (cfg, weight) in runs.items():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ranklane.functions.arrays import best_per_row
 from ranklane.operators import factors as fx
-from ranklane.operators import neural
+from ranklane.operators import neural, strata
 from ranklane.plans import lifecycle, models
 
 
@@ -110,3 +110,26 @@ def test_maintained_factors_have_one_vector_per_id_and_no_deleted_ones(spark, sf
     assert left.filter("entity = 'user'").join(banned, F.col("id") == F.col("user_id")).count() == 0
     assert {r[0] for r in left.select("entity").distinct().collect()} == {"user", "item"}
     assert left.filter("last_change = 'replace'").count() > 0
+
+
+def test_updates_per_rating_learn_faster_than_summed_ones(spark):
+    rows = [(u, i, r, (u * 7 + i * 3) % 5 == 0) for u, i, r in _planted(60, 40, 0.6, 5)]
+    table = spark.createDataFrame(rows, "user_id long, item_id long, rating double, held boolean")
+    train, held = (table.filter(F.col("held") == flag) for flag in (False, True))
+    rmse = {}
+    for mode in ("sgd", "per_rating"):
+        users, items, history = fx.train_factors(train, fx.SgdConfig(rank=4, epochs=4, mode=mode))
+        assert history.count() == 4 and (users.count(), items.count()) == (60, 40)
+        rmse[mode] = fx.factor_loss(held, users, items).first()["rmse"]
+    assert rmse["per_rating"] < min(rmse["sgd"], 1.0)
+
+
+def test_strata_cover_every_rating_once(spark):
+    ratings = spark.createDataFrame([(u, i, 1.0, 1.0) for u in range(9) for i in range(7)], "u long, i long, r double, w double")
+    assert strata.block_count(ratings, 2) == 6 and strata.block_count(ratings) == 2
+    zero = lambda c, n: spark.createDataFrame([(k, [0.0, 1.0]) for k in range(n)], f"{c} long, features array<double>")
+    # With vectors (0, 1) and ratings of 1 there is no error, so each update only shrinks by the regularisation.
+    users, items = strata.update_per_rating(ratings, zero("u", 9), zero("i", 7), 0.1, 0.0, 3, 1)
+    assert {tuple(r["features"]) for r in users.union(items).collect()} == {(0.0, 1.0)}
+    users, items = strata.update_per_rating(ratings.withColumn("w", F.lit(0.0)), zero("u", 9), zero("i", 7), 0.1, 0.5, 3, 1)
+    assert np.allclose([r["features"][1] for r in users.collect()], 0.95**7) and np.allclose([r["features"][1] for r in items.collect()], 0.95**9)
