@@ -214,6 +214,66 @@ def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(subset))
 
 
+def group_quantiles(df: DataFrame, col: str, group: str, wanted: dict[str, float]) -> DataFrame:
+    """Exact discrete quantiles of the non-null values of ``col`` per group, by output name; ``_g`` is the group, null included.
+
+    Equal values are counted first, and running counts are built per group and
+    value range, so a group that holds most rows is still spread over tasks.
+    """
+    x = F.col(col).cast("double")
+    # As a struct, a null group is a key like any other.
+    counts = df.filter(x.isNotNull()).groupBy(F.struct(F.col(group).alias("g")).alias("_k"), (-x).alias("_down")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = materialize(counts, "group_value_counts")
+    running = descending_prefix_sums(counts, "_down", ["_c"], ["_k"]).join(counts.groupBy("_k").agg(F.sum("_c").alias("_n")), "_k")
+    at = lambda q: F.min(F.when(F.col("cum__c") >= F.ceil(F.col("_n") * F.lit(q)), -F.col("_down")))
+    return running.groupBy("_k").agg(*[at(q).alias(name) for name, q in wanted.items()]).withColumn("_g", F.col("_k.g")).drop("_k")
+
+
+def scale_by_group(df: DataFrame, col: str, group: str, method: str = "minmax", out: str = "scaled") -> DataFrame:
+    """Min-max, population z-score or first-quartile robust scaling within each group (null-safe key).
+
+    A group whose denominator is 0 keeps its values; null values stay null.
+    """
+    x = F.col(col).cast("double")
+    if method == "robust":
+        stats = group_quantiles(df, col, group, {"_q1": 0.25, "_q3": 0.75})
+    else:
+        stats = df.groupBy(F.col(group).alias("_g")).agg(F.min(x).alias("_min"), F.max(x).alias("_max"), F.avg(x).alias("_mean"), F.stddev_pop(x).alias("_sd"))
+    joined = df.join(stats, df[group].eqNullSafe(stats["_g"]), "left")
+    rng = F.col("_gmax") - F.col("_gmin")
+    return joined.withColumn(out, F.when(rng != 0, (x - F.col("_gmin")) / rng).otherwise(x)).drop("_g", "_gmin", "_gmax")
+
+
+def label_codes(df: DataFrame, col: str) -> DataFrame:
+    """Dictionary of zero-based codes for the distinct non-null values in binary sort order.
+
+    The values are dealt out in ranges; each range is numbered on its own, after the sizes of the ranges before it.
+    """
+    values = df.select(col).filter(F.col(col).isNotNull()).distinct()
+    ranges = materialize(values.repartitionByRange(col).withColumn("_range", F.spark_partition_id()), "label_ranges")
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(col)) - 1
+    return ranges.withColumn("_place", place).join(offsets, "_range").select(col, (F.col("_offset") + F.col("_place")).cast("int").alias("_code"))
+
+
+def label_encode(df: DataFrame, col: str, out: str) -> DataFrame:
+    codes = label_codes(df, col).withColumnRenamed("_code", out)
+    return df.join(codes, col, "left").select(*df.columns, out) if col in df.columns else df
+
+
+def zscore_pop(df: DataFrame, col: str, out: str, zero_when_constant: bool = True) -> DataFrame:
+    x = F.col(col).cast("double")
+    stats = df.agg(F.avg(x).alias("_m"), F.stddev_pop(x).alias("_sd"))
+    z = F.when(F.col("_sd") != 0, (x - F.col("_m")) / F.col("_sd")).otherwise(F.lit(0.0) if zero_when_constant else x)
+    return df.crossJoin(F.broadcast(stats)).withColumn(out, z).drop("_m", "_sd")
+
+
+def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:
+    return df.dropna(subset=list(subset))
+
+
 def scale_by_group(df: DataFrame, col: str, group: str, method: str = "minmax", out: str = "scaled") -> DataFrame:
     """Min-max, population z-score or first-quartile robust scaling within each group (null-safe key).
 
