@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklane.functions.frames import latest_by
-from ranklane.session import new_output_path
+from ranklane.session import materialize, new_output_path
 from ranklane.sources import read_table
 
 AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -18,35 +18,69 @@ FEEDBACK_WEIGHT = 0.7
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def apply_rating_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
-    """Last write wins per (user, item) over base ratings and updates; an update rating of 0 deletes the pair.
+#: Parts that a ratings table is stored in; an update rewrites only those of the users it names.
+USER_PARTS = 64
+
+
+def latest_writes(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """The last write per (user, item) of base ratings and updates, deletions (rating 0) included.
 
     Both inputs carry ``user_id, item_id, rating, updated_at, write_id``;
     ties on time go to the update, then to the higher write id.
     """
     rows = base.withColumn("_is_update", F.lit(0)).unionByName(updates.withColumn("_is_update", F.lit(1)))
-    latest = latest_by(rows, ["user_id", "item_id"], ["updated_at", "_is_update", "write_id"], ["rating", "updated_at"])
-    return latest.filter(F.col("rating") != 0)
+    return latest_by(rows, ["user_id", "item_id"], ["updated_at", "_is_update", "write_id"], ["rating", "updated_at", "write_id"])
+
+
+def _user_part() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTS)).cast("int").alias("user_part")
+
+
+def create_ratings_table(writes: DataFrame, path: str) -> None:
+    """A new table of last writes, stored by parts of the users."""
+    writes.select("*", _user_part()).repartition("user_part").write.mode("errorifexists").partitionBy("user_part").parquet(path)
 
 
-def upsert_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rating feedback applied to the ratings; the new snapshot is written and similarity refits are requested."""
-    base = read_table(spark, base_dir, "ratings").select(
-        "user_id", "item_id", F.col("rating").cast("double").alias("rating"), F.col("rating_date").alias("updated_at"),
-        F.col("rating_id").alias("write_id"),
-    ).filter(F.col("rating").between(1.0, 5.0))
+def update_ratings_table(path: str, updates: DataFrame) -> list[int]:
+    """Apply updates to a stored table and return the parts rewritten; files of all other parts stay as they are.
+
+    Deletions stay in the table as ratings of 0, so that a late, older write does
+    not bring a pair back. The new parts are complete before the old ones go.
+    """
+    spark = updates.sparkSession
+    updates = materialize(updates.select("*", _user_part()), "rating_updates")
+    parts = sorted(r["user_part"] for r in updates.select("user_part").distinct().collect())
+    if parts:
+        old = spark.read.parquet(path).filter(F.col("user_part").isin(parts)).drop("user_part")
+        merged = materialize(latest_writes(old, updates.drop("user_part")).select("*", _user_part()), "rating_parts")
+        merged.repartition("user_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("user_part").parquet(path)
+    return parts
+
+
+def upsert_ratings(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Rating feedback applied to the ratings; the ratings table is written and similarity refits are requested.
+
+    ``table`` names a ratings table of an earlier run: only its parts with new
+    feedback are rewritten. Without it a new table is made from the ratings.
+    """
     updates = read_table(spark, base_dir, "feedback").select(
         "user_id", "item_id", F.col("rating").cast("double").alias("rating"), F.col("feedback_date").alias("updated_at"),
         F.col("feedback_id").alias("write_id"),
     ).filter(F.col("item_id").isNotNull() & ((F.col("rating") == 0) | F.col("rating").between(1.0, 5.0)))
-    snapshot = apply_rating_updates(base, updates)
-    out = new_output_path(spark, "ratings_snapshot")
-    snapshot.write.mode("errorifexists").parquet(f"{out}/ratings")
-    written = spark.read.parquet(f"{out}/ratings")
+    out = new_output_path(spark, "ratings_table")
+    if table is None:
+        base = read_table(spark, base_dir, "ratings").select(
+            "user_id", "item_id", F.col("rating").cast("double").alias("rating"), F.col("rating_date").alias("updated_at"),
+            F.col("rating_id").alias("write_id"),
+        ).filter(F.col("rating").between(1.0, 5.0))
+        table = f"{out}/ratings"
+        create_ratings_table(latest_writes(base, updates), table)
+    else:
+        update_ratings_table(table, updates)
     spark.createDataFrame([("user_neighbors",), ("item_neighbors",)], "table_name string").withColumn(
         "requested_at", F.current_timestamp()
-    ).withColumn("ratings_snapshot", F.lit(f"{out}/ratings")).write.mode("errorifexists").parquet(f"{out}/refit_requests")
-    return written.select("user_id", "item_id", "rating", "updated_at")
+    ).withColumn("ratings_table", F.lit(table)).write.mode("errorifexists").parquet(f"{out}/refit_requests")
+    return spark.read.parquet(table).filter(F.col("rating") != 0).select("user_id", "item_id", "rating", "updated_at")
 
 
 UPSERT_RATINGS_SQL = """
