@@ -10,6 +10,7 @@ from ranklane.functions.frames import spread_rows
 from ranklane.operators import events as ev
 from ranklane.session import materialize, new_output_path
 from ranklane.sources import read_table
+from ranklane.streaming import bus
 
 FEEDBACK_TOPIC = "feedback-topic"
 
@@ -102,13 +103,21 @@ firsts AS (
 )"""
 
 
-def deduplicate_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each valid event once (earliest broker copy) with the number of copies the producer sent."""
-    events = ev.valid_events(bus_messages(spark, base_dir)).select(
+def deduplicate_events(spark: SparkSession, base_dir: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Each valid event once (earliest broker copy) with the number of copies the producer sent.
+
+    With an ``out`` folder the bus is read as a stream: a call reads only files
+    that earlier calls have not seen, and updates only the events they repeat or add.
+    """
+    messages = bus_messages(spark, base_dir) if out is None else bus.stream_table(spark, base_dir, "bus_messages", files_per_batch)
+    events = ev.first_copies(ev.valid_events(messages).select(
         "event_id", "event_type", F.col("user_id_text").alias("user_id"), F.col("item_id_text").alias("item_id"),
         "event_ts", "broker_ts", "topic", "kafka_partition", "kafka_offset",
-    )
-    return ev.first_copies(events).select("event_id", "event_type", "user_id", "item_id", "event_ts", "broker_ts", "copies")
+    )).select("event_id", "event_type", "user_id", "item_id", "event_ts", "broker_ts", "copies")
+    if out is None:
+        return events
+    bus.start_keyed_updates(events, f"{out}/events", f"{out}/checkpoint").awaitTermination()
+    return bus.current_rows(spark, f"{out}/events", "event_id")
 
 
 DEDUPLICATE_EVENTS_SQL = "WITH " + _VALIDATION_CTE + _FIRST_COPIES_CTE + """

@@ -219,44 +219,43 @@ def current_ratings_with_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def continue_training(spark: SparkSession, base_dir: str) -> DataFrame:
+_PHASES = "batch_id long, model_path string, phase string, epoch int, learning_rate double, regularization double, loss double, rmse double"
+
+
+def continue_training(spark: SparkSession, base_dir: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Warm-start saved factors on new data, in batch and per stream micro-batch; returns every phase's loss history.
 
-    Users and items that the saved factors lack start from seeded vectors.
+    Users and items that the saved factors lack start from seeded vectors. Each
+    phase starts from the factors of the one before it. A later call with the
+    same ``out`` folder goes on from the last of them, with new feedback files only.
     """
-    base = rating_matrix(spark, base_dir)
-    split = assign_split(base.withColumn("_pair", F.concat_ws(":", "user_id", "item_id")), "_pair", (("old", 0.8), ("new", 0.2))).drop("_pair")
-    old = split.filter(F.col("split") == "old").drop("split")
-    new = split.filter(F.col("split") == "new").drop("split")
-    P, Q, h0 = fx.train_factors(old, fx.SgdConfig(epochs=3))
-    out = new_output_path(spark, "continue_training")
-    P.write.parquet(f"{out}/users")
-    Q.write.parquet(f"{out}/items")
-    saved_p, saved_q = spark.read.parquet(f"{out}/users"), spark.read.parquet(f"{out}/items")
-    P1, Q1, h1 = fx.train_factors(new, fx.SgdConfig(epochs=2), users=saved_p, items=saved_q)
-    histories = [h0.withColumn("phase", F.lit("initial")), h1.withColumn("phase", F.lit("batch_warm_start"))]
-    latest = {"users": f"{out}/stream_users", "items": f"{out}/stream_items"}
+    out = out or new_output_path(spark, "continue_training")
+
+    def train(batch_id: int, phase: str, rows: DataFrame, epochs: int) -> None:
+        earlier = _rows_so_far(spark, f"{out}/phases", _PHASES).filter(F.col("batch_id") < batch_id)
+        last = earlier.agg(F.max_by("model_path", F.struct("batch_id", "model_path"))).first()[0]
+        users, items = _load_factors(spark, last) if last else (None, None)
+        users, items, history = fx.train_factors(rows, fx.SgdConfig(epochs=epochs), users=users, items=items)
+        path = new_output_path(spark, "models")
+        _save_factors(users, items, path)
+        told = history.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(path).alias("model_path"), F.lit(phase).alias("phase"), "epoch", "learning_rate", "regularization", "loss", "rmse")
+        told.coalesce(1).write.mode("append").parquet(f"{out}/phases")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = _feedback_ratings(batch).select("user_id", "item_id", "rating")
-        if rows.limit(1).count() == 0:
-            return
-        cur_p, cur_q = spark.read.parquet(latest["users"]), spark.read.parquet(latest["items"])
-        p2, q2, h = fx.train_factors(rows, fx.SgdConfig(epochs=1), users=cur_p, items=cur_q)
-        path = new_output_path(spark, "continue_training")
-        _save_factors(p2, q2, path)
-        latest["users"], latest["items"] = f"{path}/users", f"{path}/items"
-        histories.append(h.withColumn("phase", F.lit(f"stream_batch_{batch_id}")))
-
-    P1.write.parquet(f"{out}/stream_users")
-    Q1.write.parquet(f"{out}/stream_items")
-    query = bus.stream_table(spark, base_dir, "feedback").writeStream.foreachBatch(step).option(
-        "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
-    result = histories[0]
-    for h in histories[1:]:
-        result = result.unionByName(h)
-    return result.select("phase", "epoch", "learning_rate", "regularization", "loss", "rmse")
+        if not rows.isEmpty():
+            train(batch_id, f"stream_batch_{batch_id}", rows, 1)
+
+    done = {r["batch_id"] for r in _rows_so_far(spark, f"{out}/phases", _PHASES).filter("batch_id < 0").select("batch_id").distinct().collect()}
+    if done != {-2, -1}:
+        split = assign_split(rating_matrix(spark, base_dir).withColumn("_pair", F.concat_ws(":", "user_id", "item_id")), "_pair", (("old", 0.8), ("new", 0.2))).drop("_pair")
+        for batch_id, phase, part, epochs in ((-2, "initial", "old", 3), (-1, "batch_warm_start", "new", 2)):
+            if batch_id not in done:
+                train(batch_id, phase, split.filter(F.col("split") == part).drop("split"), epochs)
+    stream = bus.stream_table(spark, base_dir, "feedback", files_per_batch)
+    stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    # A batch that was repeated after a failure counts once, with the model that later phases built on.
+    return latest_by(_rows_so_far(spark, f"{out}/phases", _PHASES), ["phase", "epoch"], ["model_path"], ["learning_rate", "regularization", "loss", "rmse"])
 
 
 def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,9 +30,17 @@ FROM request_log GROUP BY endpoint
 """
 
 
-def windowed_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per one-minute window of request time: throughput, latency, error rate and alert flags."""
-    return window_alerts(read_table(spark, base_dir, "request_log"))
+def windowed_alerts(spark: SparkSession, base_dir: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Per one-minute window of request time: throughput, latency, error rate and alert flags.
+
+    With an ``out`` folder the log is read as a stream: a call reads only files
+    that earlier calls have not seen, and updates only the windows they touch.
+    """
+    if out is None:
+        return window_alerts(read_table(spark, base_dir, "request_log"))
+    log = bus.stream_table(spark, base_dir, "request_log", files_per_batch)
+    bus.start_keyed_updates(window_alerts(log), f"{out}/windows", f"{out}/checkpoint").awaitTermination()
+    return bus.current_rows(spark, f"{out}/windows", "window_start")
 
 
 def window_alerts(log: DataFrame) -> DataFrame:

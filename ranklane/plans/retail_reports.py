@@ -102,7 +102,7 @@ def recommendation_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lists = read_table(spark, base_dir, "recommendations").select(
         "recommendation_id", "user_id", "generated_at", "algorithm", "model_version",
-        F.array_distinct(F.coalesce(F.from_json("recommended_items", "array<bigint>"), F.array().cast("array<bigint>"))).alias("items"),
+        F.array_distinct(F.array_compact(F.coalesce(F.from_json("recommended_items", "array<bigint>"), F.array().cast("array<bigint>")))).alias("items"),
     )
     served = lists.select("recommendation_id", "user_id", "generated_at", F.explode("items").alias("item_id"))
     age = F.col("transaction_date") - F.col("generated_at")

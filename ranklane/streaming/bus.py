@@ -145,6 +145,29 @@ def start_complete_snapshots(aggregated: DataFrame, out: str, checkpoint: str, a
     return writer.start()
 
 
+def start_keyed_updates(aggregated: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run a streaming aggregate whose state is kept per key: each trigger writes the rows of the keys it touched.
+
+    Without a watermark no row is ever too late. State that outgrows memory needs
+    the session's RocksDB state store. Read the current table with :func:`current_rows`.
+    """
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("errorifexists").parquet(f"{out}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
+
+    writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_changes)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def current_rows(spark: SparkSession, out: str, key: str) -> DataFrame:
+    """The newest row of every key that :func:`start_keyed_updates` wrote; a replayed batch has equal rows."""
+    written = spark.read.parquet(out)
+    columns = [c for c in written.columns if c not in (key, "batch", "attempt")]
+    last = F.max_by(F.struct(*columns), F.struct("batch", "attempt")).alias("_row")
+    return written.groupBy(key).agg(last).select(key, "_row.*")
+
+
 def start_feedback_stats(feedback: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Running per-user feedback summary (valid rows: count, mean, sample deviation) as complete snapshots."""
     ok = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull()

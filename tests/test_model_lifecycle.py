@@ -133,3 +133,16 @@ def test_strata_cover_every_rating_once(spark):
     assert {tuple(r["features"]) for r in users.union(items).collect()} == {(0.0, 1.0)}
     users, items = strata.update_per_rating(ratings.withColumn("w", F.lit(0.0)), zero("u", 9), zero("i", 7), 0.1, 0.5, 3, 1)
     assert np.allclose([r["features"][1] for r in users.collect()], 0.95**7) and np.allclose([r["features"][1] for r in items.collect()], 0.95**9)
+
+
+def test_training_goes_on_after_a_restart(spark, sf_small, tmp_path):
+    base, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _write_ratings(spark, f"{base}/ratings.parquet", _planted(20, 15, 0.6, 1))
+    feedback = spark.read.parquet(os.path.join(sf_small, "feedback.parquet"))
+    feedback.limit(40).coalesce(1).write.parquet(f"{base}/feedback.parquet")
+    first = {tuple(r) for r in lifecycle.continue_training(spark, base, out).collect()}
+    assert {r[0] for r in first} == {"initial", "batch_warm_start", "stream_batch_0"}
+    assert {tuple(r) for r in lifecycle.continue_training(spark, base, out).collect()} == first
+    feedback.limit(30).coalesce(1).write.mode("append").parquet(f"{base}/feedback.parquet")
+    later = {tuple(r) for r in lifecycle.continue_training(spark, base, out).collect()}
+    assert first < later and {r[0] for r in later - first} == {"stream_batch_1"}
