@@ -33,8 +33,11 @@ RULES = {
     "long_words": ("word_chars / n_words", 10.0, 14.0),
 }
 
-#: Limits on what may be learnt: a rule never counts against its own meaning.
-LEAST_HIT, MOST_FALSE_ALARM = 0.15, 0.005
+#: What is believed before any vote is seen, and how many documents that is worth, as a share of the corpus:
+#: nine in ten documents are good, and a rule votes bad on one in a hundred of them. Votes that say otherwise
+#: outweigh this; it decides where they could mean either, as when a single rule ever votes bad.
+GOOD_SHARE, GOOD_WEIGHT = 0.9, 0.05
+FALSE_ALARM, FALSE_ALARM_WEIGHT = 0.01, 0.02
 
 
 def measure(df: DataFrame, text: str | Column, keep: Sequence[str]) -> DataFrame:
@@ -70,29 +73,37 @@ def votes() -> Column:
     return F.concat(*each)
 
 
-def learn_accuracies(patterns: dict[str, int], rounds: int = 50) -> tuple[float, list[dict[str, float]]]:
-    """The prior log-odds that a document is good, and for each rule what either vote adds to them.
+def estimate_rates(patterns: dict[str, int], rounds: int = 100) -> tuple[float, list[tuple[float, float]]]:
+    """The share of good documents, and how often each rule votes bad on bad and on good ones if it votes.
 
     ``patterns`` counts the documents of each vote pattern. Starts from "bad if
-    any rule says so". Abstaining says nothing. An empty corpus gives even odds.
+    any rule says so", then alternates between judging the patterns and
+    estimating the rates. Abstaining says nothing.
     """
-    width = len(RULES)
-    good = {p: 0.1 if "b" in p else 0.95 for p in patterns}
-    prior, weights = 0.0, [{"g": 0.0, "b": 0.0}] * width
-    for _ in range(rounds if patterns else 0):
-        n_good = sum(n * good[p] for p, n in patterns.items())
-        n_all = sum(patterns.values())
-        share = min(max((n_good + 1) / (n_all + 2), 0.05), 0.95)
-        prior, weights = math.log(share / (1 - share)), []
-        for k in range(width):
-            cast = {v: [sum(n * w for p, n in patterns.items() if p[k] == v for w in [good[p] if c else 1 - good[p]]) for c in (0, 1)] for v in "gb"}
-            hit = max((cast["b"][0] + 1) / (cast["b"][0] + cast["g"][0] + 2), LEAST_HIT)
-            alarm = min((cast["b"][1] + 0.01) / (cast["b"][1] + cast["g"][1] + 2), MOST_FALSE_ALARM)
-            alarm = max(alarm, 1e-4)
-            hit = min(hit, 0.99)
-            weights.append({"g": math.log((1 - alarm) / (1 - hit)), "b": math.log(alarm / hit)})
+    total = sum(patterns.values())
+    good = {p: 0.02 if "b" in p else 0.98 for p in patterns}
+    share, rates = GOOD_SHARE, [(0.5, FALSE_ALARM)] * len(RULES)
+    for _ in range(rounds if total else 0):
+        share = (sum(n * good[p] for p, n in patterns.items()) + GOOD_SHARE * GOOD_WEIGHT * total) / (total * (1 + GOOD_WEIGHT))
+        rates = []
+        for k in range(len(RULES)):
+            bad = {v: sum(n * (1 - good[p]) for p, n in patterns.items() if p[k] == v) for v in "gb"}
+            fine = {v: sum(n * good[p] for p, n in patterns.items() if p[k] == v) for v in "gb"}
+            weight = FALSE_ALARM_WEIGHT * total
+            rates.append(((bad["b"] + 1e-3) / (bad["b"] + bad["g"] + 2e-3), (fine["b"] + FALSE_ALARM * weight) / (fine["b"] + fine["g"] + weight)))
+        prior, weights = log_odds(share, rates)
         good = {p: 1 / (1 + math.exp(-prior - sum(weights[k].get(v, 0.0) for k, v in enumerate(p)))) for p in patterns}
-    return prior, weights
+    return share, rates
+
+
+def log_odds(share: float, rates: Sequence[tuple[float, float]]) -> tuple[float, list[dict[str, float]]]:
+    """The prior log-odds that a document is good, and for each rule what either vote adds to them."""
+    return math.log(share / (1 - share)), [{"g": math.log((1 - alarm) / (1 - hit)), "b": math.log(alarm / hit)} for hit, alarm in rates]
+
+
+def learn_accuracies(patterns: dict[str, int]) -> tuple[float, list[dict[str, float]]]:
+    """Log-odds from the votes of a corpus; without documents, those of the prior beliefs."""
+    return log_odds(*estimate_rates(patterns))
 
 
 def posterior(votes: Column, prior: float, weights: Sequence[dict[str, float]]) -> Column:

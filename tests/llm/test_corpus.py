@@ -115,7 +115,25 @@ def test_rule_accuracies_separate_planted_junk():
     prior, weights = quality.learn_accuracies({clean: 900, junk: 100})
     odds = lambda p: prior + sum(w.get(v, 0.0) for v, w in zip(p, weights))
     assert odds(clean) > 0 > odds(junk)
-    assert quality.learn_accuracies({})[0] == 0.0
+    assert quality.learn_accuracies({})[0] == pytest.approx(math.log(9))
+
+
+@pytest.mark.parametrize("alarm", [0.005, 0.05, 0.1])
+def test_false_alarms_of_rules_are_learnt(alarm):
+    rng = np.random.default_rng(6)
+    # Made up for the test: votes on 20,000 documents, a tenth of them bad; the first rule has the most false alarms.
+    good, hits, alarms = rng.random(20_000) < 0.9, [0.6, 0.7, 0.8, 0.5, 0.6, 0.4], [alarm, 0.01, 0.005, 0.01, 0.002, 0.01]
+    votes = np.stack([np.where(rng.random(len(good)) < np.where(good, a, h), "b", "g") for h, a in zip(hits, alarms)], 1)
+    share, rates = quality.estimate_rates(collections.Counter("".join(v) for v in votes))
+    assert share == pytest.approx(0.9, abs=0.01)
+    assert [h for h, _ in rates] == pytest.approx(hits, abs=0.04) and [a for _, a in rates] == pytest.approx(alarms, abs=0.005)
+
+
+@pytest.mark.parametrize("size", [1, 10, 1000])
+def test_a_single_active_rule_is_believed_at_every_size(size):
+    quiet = "g" * (len(quality.RULES) - 1)
+    prior, weights = quality.learn_accuracies({"g" + quiet: 92 * size, "b" + quiet: 8 * size})
+    assert prior + sum(w["g"] for w in weights) > 1 and prior + weights[0]["b"] + sum(w["g"] for w in weights[1:]) < -1
 
 
 def test_near_duplicates_equal_brute_force(spark, docs, empty):
