@@ -117,3 +117,28 @@ def ordered_positions(df: DataFrame, value_col: str, id_col: str, out: str = "po
         before += n
     starts = F.broadcast(df.sparkSession.createDataFrame(rows, "_range long, _start long"))
     return placed.join(starts, "_range").withColumn(out, F.col("_at") + F.col("_start")).drop("_at", "_range", "_start")
+
+
+def cut_into_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``df`` cut into ranges of similar size by key and order, numbered in ``_range`` and written once.
+
+    A key with very many rows spans several ranges, so no task has to hold it
+    whole. Each range goes on with at most one key of the range before it.
+    """
+    return materialize(df.repartitionByRange(*_cols(keys), *_cols(order)).withColumn("_range", F.spark_partition_id()), "ranges")
+
+
+def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Replace each of ``values`` (never null) by its sum over the key's rows up to this one, in ascending ``order``.
+
+    Sums run inside ranges of rows. What a key brings along from earlier ranges is
+    one row per range at most, and is broadcast.
+    """
+    placed = cut_into_ranges(df, keys, order)
+    inside = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_range", *keys).agg(*[F.sum(v).alias(v) for v in values])
+    carried = totals.select("_range", *keys, *[F.sum(v).over(earlier).alias(f"_{v}") for v in values]).filter(F.col(f"_{values[0]}").isNotNull())
+    summed = placed.select("_range", *[c for c in df.columns if c not in values], *[F.sum(v).over(inside).alias(v) for v in values])
+    whole = [(F.col(v) + F.coalesce(f"_{v}", F.lit(0))).alias(v) for v in values]
+    return summed.join(F.broadcast(carried), ["_range", *keys], "left").select(*[c for c in df.columns if c not in values], *whole)
