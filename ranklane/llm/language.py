@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, StringType, StructField
 
-from ranklane.llm.texts import LOWER, Spans, Texts, map_texts, word_spans
+from ranklane.llm.texts import LOWER, Spans, Texts, map_texts, word_pieces, word_spans
 from ranklane.sources.tables import read_table
 
 #: Subwords are hashed to 2**BITS embeddings of DIMENSIONS numbers.
@@ -46,6 +46,18 @@ def subwords(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(numbers), (np.concatenate(buckets) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
+def count_subwords(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Text number times 2**BITS plus bucket, each once, in order, and how often it comes. A very long text is read in pieces."""
+    found = []
+    for piece in word_pieces(texts, _IN_WORD[LOWER]):
+        number, at = subwords(piece)
+        found.append(np.unique((number << BITS) | at, return_counts=True))
+    if len(found) == 1:
+        return found[0]
+    seen, back = np.unique(np.concatenate([s for s, _ in found]), return_inverse=True)
+    return seen, np.bincount(back, np.concatenate([n for _, n in found]), len(seen)).astype(np.int64)
+
+
 @dataclass
 class LanguageModel:
     """``table[b, l]``: what subword bucket b says for language l; ``sure`` is the confidence that answers should reach."""
@@ -57,10 +69,14 @@ class LanguageModel:
     sure: float = 0.0
 
     def probabilities(self, texts: Texts) -> np.ndarray:
-        text, at = subwords(texts)
-        count = np.maximum(np.bincount(text, minlength=len(texts)), 1)
-        sums = [np.bincount(text, column[at], len(texts)) / count for column in self.table.T.copy()]
-        return softmax((np.stack(sums, 1) + self.bias) / self.temperature)
+        count, sums = np.zeros(len(texts)), np.zeros((self.table.shape[1], len(texts)))
+        columns = self.table.T.copy()
+        for piece in word_pieces(texts, _IN_WORD[LOWER]):
+            text, at = subwords(piece)
+            count += np.bincount(text, minlength=len(texts))
+            for total, column in zip(sums, columns):
+                total += np.bincount(text, column[at], len(texts))
+        return softmax(((sums / np.maximum(count, 1)).T + self.bias) / self.temperature)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -107,8 +123,7 @@ def fit_language(examples: DataFrame, text: str = "text", lang: str = "lang") ->
 
     def start():
         def compute(texts: Texts) -> list:
-            number, at = subwords(texts)
-            seen, count = np.unique((number << BITS) | at, return_counts=True)
+            seen, count = count_subwords(texts)
             cuts = np.searchsorted(seen >> BITS, np.arange(len(texts) + 1))
             pairs = np.stack([seen & ((1 << BITS) - 1), count], 1).astype(np.int32)
             return [pa.array([pairs[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())]
@@ -125,6 +140,8 @@ def identify_language(df: DataFrame, model: LanguageModel, text: str = "text", k
 
     Texts without any letter, null and empty ones among them, are ``und`` with
     score 0; so is everything if no language was learnt.
+    Equal rows get equal answers, an empty table gives an empty result, and columns
+    that are not kept may have any name.
     """
 
     def start():

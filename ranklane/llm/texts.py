@@ -130,3 +130,32 @@ def word_spans(is_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     starts = np.flatnonzero(is_word & (~before | edge[:-1]))
     ends = np.flatnonzero(is_word & (~after | edge[1:])) + 1
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1
+
+
+def word_pieces(texts: Texts, is_word: np.ndarray, overlap: int = 0, most: int = SLICE_BYTES) -> Iterator[Texts]:
+    """``texts`` as they are, or a single long text in pieces of about ``most`` bytes that are cut between words.
+
+    ``is_word`` tells for every byte value whether it belongs to a word. Each piece
+    begins with the last ``overlap`` words of the piece before it.
+    """
+    size = len(texts.data)
+    if len(texts) > 1 or size <= most:
+        yield texts
+        return
+    start = cut = 0
+    while cut < size:
+        looked, end = cut, min(cut + most, size)
+        while end < size:
+            gaps = np.flatnonzero(~is_word[texts.data[looked:end]])
+            if len(gaps):
+                end = looked + int(gaps[-1]) + 1
+                break
+            looked, end = end, min(end + most, size)
+        piece = Texts(texts.data[start:end], np.array([0, end - start]))
+        yield piece
+        cut = end
+        if overlap:
+            starts = word_spans(is_word[piece.data], piece.offsets)[0]
+            start += int(starts[-overlap]) if len(starts) >= overlap else 0
+        else:
+            start = end

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField
 
-from ranklane.llm.texts import LOWER, Spans, Texts, map_texts, mix, word_spans
+from ranklane.llm.texts import LOWER, Spans, Texts, map_texts, mix, word_pieces, word_spans
 from ranklane.sources.tables import read_table
 
 #: Features are hashed to 2**BITS coordinates.
@@ -43,6 +43,21 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([t for t, _ in found]), (np.concatenate([h for _, h in found]) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
+def distinct_features(texts: Texts, weights: np.ndarray | None = None) -> np.ndarray:
+    """Text number times 2**BITS plus coordinate, each once, in order; with ``weights`` only coordinates that have one.
+
+    A very long text is read in pieces, which share two words so that no pair is lost.
+    """
+    found = []
+    for piece in word_pieces(texts, _IN_WORD[LOWER], overlap=2):
+        text, at = features(piece)
+        if weights is not None:
+            known = weights[at] != 0
+            text, at = text[known], at[known]
+        found.append(np.unique((text << BITS) | at))
+    return found[0] if len(found) == 1 else np.unique(np.concatenate(found))
+
+
 @dataclass
 class ToxicityModel:
     """The coordinates with a weight, their weights, and the log-odds of a text without any of them."""
@@ -54,9 +69,7 @@ class ToxicityModel:
     def score(self, texts: Texts) -> np.ndarray:
         dense = np.zeros(1 << BITS, np.float32)
         dense[self.coordinates] = self.weights
-        text, at = features(texts)
-        known = dense[at] != 0
-        seen = np.unique((text[known] << BITS) | at[known])
+        seen = distinct_features(texts, dense)
         odds = self.bias + np.bincount(seen >> BITS, dense[seen & ((1 << BITS) - 1)], len(texts))
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
@@ -88,8 +101,7 @@ def fit_toxicity(examples: DataFrame, text: str = "text", label: str = "toxic")
 
     def start():
         def compute(texts: Texts) -> list:
-            number, at = features(texts)
-            seen = np.unique((number << BITS) | at)
+            seen = distinct_features(texts)
             cuts = np.searchsorted(seen >> BITS, np.arange(len(texts) + 1))
             own = (seen & ((1 << BITS) - 1)).astype(np.int32)
             return [pa.array([own[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())]
@@ -103,7 +115,11 @@ def fit_toxicity(examples: DataFrame, text: str = "text", label: str = "toxic")
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str | Column = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """``keep`` and ``score``, 0 to 1, for each whole text; null and empty texts get the model's base rate."""
+    """``keep`` and ``score``, 0 to 1, for each whole text, however long.
+
+    Null and empty texts get the model's base rate. Equal rows score alike, an empty
+    table gives an empty result, and columns that are not kept may have any name.
+    """
     return map_texts(df, text, keep, [StructField("score", DoubleType())], lambda: lambda texts: [model.score(texts)])
 
 
