@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklane.functions.frames import running_sums
-from ranklane.plans.events import _FIRST_COPIES_CTE, _VALIDATION_CTE, _interactions
+from ranklane.operators import events as ev
+from ranklane.plans.events import _FIRST_COPIES_CTE, _VALIDATION_CTE, bus_messages
 from ranklane.plans.retail_reports import _SALES_CTE, _whole_number, completed_sales
 from ranklane.session import materialize
 from ranklane.sources import read_table
@@ -55,7 +56,9 @@ def training_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     ratings = read_table(spark, base_dir, "ratings").filter(F.col("rating").between(1, 5)).dropDuplicates(["rating_id"])
     ratings = materialize(ratings.select("rating_id", "user_id", "item_id", "rating", "rating_date"), "rated")
     sales = completed_sales(spark, base_dir).select("user_id", "item_id", F.col("transaction_date").alias("at"))
-    events = _interactions(spark, base_dir).select(_whole_number("user_id_text").alias("user_id"), _whole_number("item_id_text").alias("item_id"), F.col("event_ts").alias("at"))
+    valid = ev.valid_events(bus_messages(spark, base_dir)).select(
+        "event_id", "event_type", "user_id_text", "item_id_text", "event_ts", "broker_ts", "topic", "kafka_partition", "kafka_offset")
+    events = ev.first_copies(valid).filter(F.col("event_type") == "interaction").select(_whole_number("user_id_text").alias("user_id"), _whole_number("item_id_text").alias("item_id"), F.col("event_ts").alias("at"))
     return materialize(known_before(ratings, sales, materialize(events, "interactions")), "training_examples")
 
 
