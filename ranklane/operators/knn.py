@@ -8,12 +8,12 @@ dot products plus closed-form corrections:
 * users: G(u,v) = sum_i r_ui r_vi - M m_u m_v
 * items: H(i,j) = sum_u r_ui r_uj - a_i - a_j + S, with a_i = sum_u r_ui m_u, S = sum_u m_u^2
 
-Up to a few thousand entities, the dot products are computed in blocks: entities
-are hashed into ``nb`` blocks, every rating row is sent to the ``nb`` block pairs
-its block takes part in, and each block pair is multiplied in NumPy inside
-``applyInPandas`` and keeps only the best ``k`` partners per entity. Beyond that,
-each rating would be copied too often, and co-rated pairs are found by a sparse
-join instead (``corated``). Both are exact.
+The dot products are computed in blocks: entities are hashed into ``nb`` blocks,
+every entity's vector is sent to the ``nb`` block pairs its block takes part in,
+and each block pair is multiplied in NumPy, some rows at a time, and keeps only
+the best ``k`` partners per entity. Among very many entities of which few pairs
+ever meet, co-rated pairs are found by a sparse join instead (``corated``). Both
+are exact.
 
 Neighbours are pairs with at least one co-rated dimension and positive
 similarity, never the entity itself and never a zero-norm vector.
@@ -22,21 +22,31 @@ similarity, never the entity itself and never a zero-norm vector.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ranklane.functions.arrays import best_per_row
 from ranklane.functions.frames import ordered_positions, top_k
 from ranklane.operators.corated import MOST_RATERS, TIE_DIGITS, corated_neighbours
 
-_CHUNK = 2048
-# Beyond this many blocks, a sparse join of co-rated pairs moves less than a copy of every rating per block.
+#: Entities of a block at most.
+ENTITIES_PER_BLOCK = 20_000
+# From so many blocks on, a sparse join of co-rated pairs may be cheaper than to multiply all blocks.
 _MOST_BLOCKS = 4
+# It is where fewer than one in so many pairs meet, since a row of a join costs that much more than a cell of a product.
+_PAIRS_PER_MEETING = 30
 # Positions of a common order that are broadcast, since every user asks for them.
 _HEAD = 1000
+# Cells of a product, or single products of its sparse part, that a task holds at once.
+_CELLS = 1 << 21
+# Dimensions that fill more than this share of two blocks are multiplied as a dense matrix, the fullest ones first.
+_DENSE_SHARE, _MOST_DENSE = 1 / 300, 512
 
 
 def _block_count(n_entities: int, n_rows: int, entities_per_block: int, rows_per_block: int, cores: int = 1) -> int:
@@ -47,86 +57,95 @@ def _block_count(n_entities: int, n_rows: int, entities_per_block: int, rows_per
     return nb
 
 
-def _pair_top_k(pdf: pd.DataFrame, k: int, scale: float, const: float, kind: str = "cosine",
-                candidates: str = "co_rated") -> pd.DataFrame:
-    """Best k partners per entity within one block pair.
+@dataclass
+class _Vectors:
+    """Sparse vectors in entity order: ``stats`` has each entity's ``e``, ``p``, ``l`` and ``n``, the other arrays each value's row, dimension and value."""
+
+    stats: dict[str, np.ndarray]
+    row: np.ndarray
+    dim: np.ndarray
+    value: np.ndarray
+
+    @staticmethod
+    def of(table: pa.Table, dims: np.ndarray) -> _Vectors:
+        sizes = pc.list_value_length(table["v"]).to_numpy()
+        order = np.argsort(table["e"].to_numpy())
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        row = np.repeat(place, sizes)
+        by_row = np.argsort(row, kind="stable")
+        value = pc.list_flatten(table["v"]).to_numpy()
+        return _Vectors({c: table[c].to_numpy()[order] for c in ("e", "p", "l", "n")}, row[by_row], dims[by_row], value[by_row])
+
+    def __len__(self) -> int:
+        return len(self.stats["e"])
+
+    def dense(self, place: np.ndarray, width: int, first: int = 0, last: int | None = None) -> np.ndarray:
+        """Rows ``first`` to ``last`` as a matrix of the dimensions with a ``place`` of 0 or more."""
+        a, b = np.searchsorted(self.row, [first, len(self) if last is None else last])
+        column = place[self.dim[a:b]]
+        out = np.zeros(((len(self) if last is None else last) - first, width))
+        out[self.row[a:b][column >= 0] - first, column[column >= 0]] = self.value[a:b][column >= 0]
+        return out
+
+
+def _products(left: _Vectors, right: _Vectors, n_dims: int, signed: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Dot products of some left rows at a time with all right ones: the first left row, the products, and which pairs share a dimension.
+
+    Full dimensions are multiplied as dense matrices. In all others each left value meets the right values of its dimension.
+    """
+    full = np.bincount(left.dim, minlength=n_dims) * (raters := np.bincount(right.dim, minlength=n_dims)) / (len(left) * len(right))
+    dense = np.argsort(-full, kind="stable")[:_MOST_DENSE]
+    dense = dense[full[dense] > _DENSE_SHARE]
+    place = np.full(n_dims, -1)
+    place[dense] = np.arange(len(dense))
+    theirs = right.dense(place, len(dense)).T
+    order = np.argsort(right.dim, kind="stable")
+    row, value, starts = right.row[order], right.value[order], np.cumsum(raters) - raters
+    step = max(1, _CELLS // len(right))
+    for first in range(0, len(left), step):
+        last = min(first + step, len(left))
+        own = left.dense(place, len(dense), first, last)
+        dot = own @ theirs
+        shared = (own != 0).astype(np.float32) @ (theirs != 0).astype(np.float32) > 0 if signed else None
+        a, b = np.searchsorted(left.row, [first, last])
+        at = a + np.flatnonzero(place[left.dim[a:b]] < 0)
+        sizes = raters[left.dim[at]]
+        ends = np.cumsum(sizes)
+        cuts = np.searchsorted(ends, np.arange(_CELLS, ends[-1] if len(ends) else 0, _CELLS)).tolist()
+        for i, j in zip([0, *cuts], [*cuts, len(at)]):
+            some, size = at[i:j], sizes[i:j]
+            met = np.arange(size.sum()) + np.repeat(starts[left.dim[some]] - np.cumsum(size) + size, size)
+            cell = np.repeat((left.row[some] - first) * len(right), size) + row[met]
+            np.add.at(dot.reshape(-1), cell, np.repeat(left.value[some], size) * value[met])
+            if signed:
+                shared.reshape(-1)[cell] = True
+        yield first, dot, dot > 0 if shared is None else shared
+
+
+def _nearest(left: _Vectors, right: _Vectors, n_dims: int, k: int, scale: float, const: float, kind: str, candidates: str) -> pa.Table:
+    """The best ``k`` right partners of every left row.
 
     ``kind`` "cosine": inner / (n_a n_b) with inner = dot + scale p_a p_b + l_a + l_b + const.
     ``kind`` "jaccard": dot / (n_a + n_b - dot) for 0/1 values, n being the set size.
-
-    Columns: lo, hi (block pair), blk (row's block), e (entity), d (dimension),
-    v (value), p (product factor), l (linear term), n (norm).
     """
-    lo = int(pdf["lo"].iat[0])
-    hi = int(pdf["hi"].iat[0])
-    a_rows = pdf[pdf["blk"] == lo]
-    b_rows = a_rows if lo == hi else pdf[pdf["blk"] == hi]
-    out = []
-    if len(a_rows) == 0 or len(b_rows) == 0:
-        return pd.DataFrame({"e": pd.Series(dtype="int64"), "f": pd.Series(dtype="int64"), "s": pd.Series(dtype="float64")})
-    a_ids, a_idx = np.unique(a_rows["e"].to_numpy(), return_inverse=True)
-    b_ids, b_idx = np.unique(b_rows["e"].to_numpy(), return_inverse=True)
-    dims, d_inv = np.unique(np.concatenate([a_rows["d"].to_numpy(), b_rows["d"].to_numpy()]), return_inverse=True)
-    a_d = d_inv[: len(a_rows)]
-    b_d = d_inv[len(a_rows):]
-
-    def entity_attr(rows, ids, idx, col):
-        vals = np.zeros(len(ids))
-        vals[idx] = rows[col].to_numpy(dtype=float)
-        return vals
-
-    a_p, a_l, a_n = (entity_attr(a_rows, a_ids, a_idx, c) for c in ("p", "l", "n"))
-    b_p, b_l, b_n = (entity_attr(b_rows, b_ids, b_idx, c) for c in ("p", "l", "n"))
-
-    dot = np.zeros((len(a_ids), len(b_ids)))
-    common = np.zeros((len(a_ids), len(b_ids)), dtype=bool)
-    a_v = a_rows["v"].to_numpy(dtype=float)
-    b_v = b_rows["v"].to_numpy(dtype=float)
-    for start in range(0, len(dims), _CHUNK):
-        stop = min(start + _CHUNK, len(dims))
-        am = (a_d >= start) & (a_d < stop)
-        bm = (b_d >= start) & (b_d < stop)
-        if not am.any() or not bm.any():
-            continue
-        ablk = np.zeros((len(a_ids), stop - start))
-        bblk = np.zeros((len(b_ids), stop - start))
-        ablk[a_idx[am], a_d[am] - start] = a_v[am]
-        bblk[b_idx[bm], b_d[bm] - start] = b_v[bm]
-        dot += ablk @ bblk.T
-        apres = np.zeros((len(a_ids), stop - start), dtype=np.float32)
-        bpres = np.zeros((len(b_ids), stop - start), dtype=np.float32)
-        apres[a_idx[am], a_d[am] - start] = 1.0
-        bpres[b_idx[bm], b_d[bm] - start] = 1.0
-        common |= (apres @ bpres.T) > 0
-
-    with np.errstate(divide="ignore", invalid="ignore"):
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    theirs = right.stats
+    for first, dot, shared in _products(left, right, n_dims, candidates != "all" and bool((left.value <= 0).any() or (right.value <= 0).any())):
+        own = {c: x[first : first + len(dot), None] for c, x in left.stats.items()}
         if kind == "jaccard":
-            sim = dot / (a_n[:, None] + b_n[None, :] - dot)
-            ok = common & np.isfinite(sim) & (sim > 0)
+            dot /= own["n"] + theirs["n"] - dot
         else:
-            inner = dot + scale * np.outer(a_p, b_p) + a_l[:, None] + b_l[None, :] + const
-            sim = inner / np.outer(a_n, b_n)
-            ok = (np.outer(a_n, b_n) > 0) & np.isfinite(sim)
-            if candidates != "all":
-                ok &= common & (sim > 0)
-    ok &= a_ids[:, None] != b_ids[None, :]
-
-    def best(src_ids, dst_ids, s, mask):
-        rows, cols = np.nonzero(mask)
-        if len(rows) == 0:
-            return None
-        vals = s[rows, cols]
-        frame = pd.DataFrame({"e": src_ids[rows], "f": dst_ids[cols], "s": vals, "_key": np.round(vals, TIE_DIGITS)})
-        frame = frame.sort_values(["e", "_key", "f"], ascending=[True, False, True], kind="mergesort")
-        return frame.groupby("e", sort=False).head(k)[["e", "f", "s"]]
-
-    out.append(best(a_ids, b_ids, sim, ok))
-    if lo != hi:
-        out.append(best(b_ids, a_ids, sim.T, ok.T))
-    out = [o for o in out if o is not None]
-    if not out:
-        return pd.DataFrame({"e": pd.Series(dtype="int64"), "f": pd.Series(dtype="int64"), "s": pd.Series(dtype="float64")})
-    return pd.concat(out, ignore_index=True)
+            dot += (scale * own["p"]) * theirs["p"]
+            dot += own["l"] + const
+            dot += theirs["l"]
+            dot /= own["n"] * theirs["n"]
+        allowed = own["e"] != theirs["e"]
+        if candidates != "all":
+            allowed &= shared & (dot > 0)
+        row, column = best_per_row(dot, allowed, k, TIE_DIGITS)
+        found.append((left.stats["e"][first + row], theirs["e"][column], dot[row, column]))
+    return pa.table(dict(zip("efs", map(np.concatenate, zip(*found)))))
 
 
 def centred_cosine_neighbours(
@@ -142,8 +161,8 @@ def centred_cosine_neighbours(
     n_rows: int,
     out_entity: str,
     out_neighbour: str,
-    entities_per_block: int = 2000,
-    rows_per_block: int = 500_000,
+    entities_per_block: int = ENTITIES_PER_BLOCK,
+    rows_per_block: int = 2_000_000,
     kind: str = "cosine",
     dim_type: str | None = "long",
     candidates: str = "co_rated",
@@ -154,36 +173,34 @@ def centred_cosine_neighbours(
     |common| / |union|; ``n`` is then the set size. ``dim_type`` None keeps the
     dimension column's own type (string tags, for example). ``candidates="all"``
     scores every pair of entities, negative similarities included, instead of
-    co-rated pairs with positive similarity. An entity with no row in a block
-    is still scored there (its vector is all zeros inside that block).
+    co-rated pairs with positive similarity.
 
     ``entity_stats`` holds one row per entity with columns ``p``, ``l`` and ``n``
     (the norm, sqrt of inner(e,e)). IDs must be integral.
     """
     cores = entries.sparkSession.sparkContext.defaultParallelism
     nb = _block_count(n_entities, n_rows, entities_per_block, rows_per_block, cores)
+    rating = F.struct((F.col(dim_col).cast(dim_type) if dim_type else F.col(dim_col)).alias("d"), F.col(value_col).cast("double").alias("v"))
+    vectors = entries.groupBy(F.col(entity_col).cast("long").alias("e")).agg(F.collect_list(rating).alias("r"))
+    block = F.pmod(F.xxhash64("e"), F.lit(nb)).cast("int")
     rows = (
-        entries.select(
-            F.col(entity_col).cast("long").alias("e"),
-            (F.col(dim_col).cast(dim_type) if dim_type else F.col(dim_col)).alias("d"),
-            F.col(value_col).cast("double").alias("v"),
-        )
-        .join(entity_stats.withColumnRenamed(entity_col, "e"), "e")
-        .withColumn("blk", F.pmod(F.xxhash64("e"), F.lit(nb)).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
+        vectors.join(entity_stats.withColumnRenamed(entity_col, "e").filter("n > 0"), "e")
+        .select("e", "p", "l", "n", F.col("r.d").alias("d"), F.col("r.v").alias("v"), block.alias("blk"), F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("other"))
         .withColumn("lo", F.least("blk", "other"))
         .withColumn("hi", F.greatest("blk", "other"))
         .drop("other")
     )
-    schema = T.StructType(
-        [
-            T.StructField("e", T.LongType()),
-            T.StructField("f", T.LongType()),
-            T.StructField("s", T.DoubleType()),
-        ]
-    )
-    partial = rows.groupBy("lo", "hi").applyInPandas(lambda pdf: _pair_top_k(pdf, k, scale, const, kind, candidates), schema)
-    best = top_k(partial, ["e"], [F.round("s", TIE_DIGITS).desc(), F.col("f").asc()], k)
+
+    def compare(table: pa.Table) -> pa.Table:
+        codes = pc.list_flatten(table["d"]).combine_chunks().dictionary_encode()
+        dims, of = codes.indices.to_numpy().astype(np.int64), np.repeat(table["blk"].to_numpy(), pc.list_value_length(table["d"]).to_numpy())
+        lo, hi = table["lo"][0].as_py(), table["hi"][0].as_py()
+        parts = [_Vectors.of(table.filter(pc.field("blk") == b), dims[of == b]) for b in sorted({lo, hi})]
+        pairs = [(a, b) for a in parts for b in parts if len(a) and len(b) and (a is not b or lo == hi)]
+        found = [_nearest(a, b, len(codes.dictionary), k, scale, const, kind, candidates) for a, b in pairs]
+        return pa.concat_tables(found) if found else pa.table({"e": pa.array([], pa.int64()), "f": pa.array([], pa.int64()), "s": pa.array([], pa.float64())})
+
+    best = top_k(rows.groupBy("lo", "hi").applyInArrow(compare, "e long, f long, s double"), ["e"], [F.round("s", TIE_DIGITS).desc(), F.col("f").asc()], k)
     return best.select(
         F.col("e").alias(out_entity),
         F.col("f").alias(out_neighbour),
@@ -200,6 +217,12 @@ def _by_join(matrix: DataFrame, entity_col: str, dim_col: str, value_col: str, s
     return found.select(F.col("e").alias(entity_col), F.col("f").alias("neighbor_id"), F.col("s").alias("similarity"), F.col("rank").cast("int").alias("rank"))
 
 
+def _few_meet(matrix: DataFrame, dim_col: str, n_entities: int) -> bool:
+    """Whether so few pairs of entities meet in a dimension that joining them is cheaper than comparing all."""
+    meetings = matrix.groupBy(dim_col).count().agg(F.sum(F.col("count").cast("double") ** 2)).first()[0] or 0.0
+    return meetings * _PAIRS_PER_MEETING < float(n_entities) ** 2
+
+
 def _sizes(matrix: DataFrame, user_col: str, item_col: str) -> tuple[int, int, int]:
     row = matrix.agg(
         F.count(F.lit(1)).alias("n"),
@@ -215,13 +238,14 @@ def user_neighbours(
     user_col: str = "user_id",
     item_col: str = "item_id",
     rating_col: str = "rating",
-    entities_per_block: int = 2000,
+    entities_per_block: int = ENTITIES_PER_BLOCK,
     candidates: str = "co_rated",
-    most_raters: int = MOST_RATERS,
+    most_raters: int | None = None,
 ) -> DataFrame:
     """Top-k users per user by centred cosine: ``user_id, neighbor_id, similarity, rank``.
 
     ``candidates="all"`` keeps the best k among all other users, negative similarities included.
+    With ``most_raters``, more than a few blocks of users are compared by the sparse join, however many pairs meet.
     """
     n_rows, n_users, n_items = _sizes(matrix, user_col, item_col)
     m = float(max(n_items, 1))
@@ -236,8 +260,8 @@ def user_neighbours(
         F.lit(0.0).alias("l"),
         F.when(g_self > 0, F.sqrt(g_self)).otherwise(F.lit(0.0)).alias("n"),
     )
-    if candidates == "co_rated" and n_users > _MOST_BLOCKS * entities_per_block:
-        return _by_join(matrix, user_col, item_col, rating_col, stats, F.lit(0.0), F.lit(m) * F.col("p"), F.col("p"), k, most_raters)
+    if candidates == "co_rated" and n_users > _MOST_BLOCKS * entities_per_block and (most_raters or _few_meet(matrix, item_col, n_users)):
+        return _by_join(matrix, user_col, item_col, rating_col, stats, F.lit(0.0), F.lit(m) * F.col("p"), F.col("p"), k, most_raters or MOST_RATERS)
     return centred_cosine_neighbours(
         matrix, user_col, item_col, rating_col, stats, -m, 0.0, k, n_users, n_rows, user_col, "neighbor_id",
         entities_per_block=entities_per_block, candidates=candidates,
@@ -250,10 +274,10 @@ def item_neighbours(
     user_col: str = "user_id",
     item_col: str = "item_id",
     rating_col: str = "rating",
-    entities_per_block: int = 2000,
-    most_raters: int = MOST_RATERS,
+    entities_per_block: int = ENTITIES_PER_BLOCK,
+    most_raters: int | None = None,
 ) -> DataFrame:
-    """Top-k items per item by cosine of item columns of the user-centred matrix."""
+    """Top-k items per item by cosine of item columns of the user-centred matrix; ``most_raters`` as for users."""
     n_rows, n_users, n_items = _sizes(matrix, user_col, item_col)
     m = float(max(n_items, 1))
     user_mean = matrix.groupBy(user_col).agg((F.sum(rating_col) / F.lit(m)).alias("_mu"))
@@ -271,8 +295,8 @@ def item_neighbours(
         (-F.col("_a")).alias("l"),
         F.when(h_self > 0, F.sqrt(h_self)).otherwise(F.lit(0.0)).alias("n"),
     )
-    if n_items > _MOST_BLOCKS * entities_per_block:
-        return _by_join(matrix, item_col, user_col, rating_col, stats, F.col("l") + F.lit(s_value), F.lit(1.0), -F.col("l"), k, most_raters)
+    if n_items > _MOST_BLOCKS * entities_per_block and (most_raters or _few_meet(matrix, user_col, n_items)):
+        return _by_join(matrix, item_col, user_col, rating_col, stats, F.col("l") + F.lit(s_value), F.lit(1.0), -F.col("l"), k, most_raters or MOST_RATERS)
     return centred_cosine_neighbours(
         matrix, item_col, user_col, rating_col, stats, 0.0, s_value, k, n_items, n_rows, item_col, "neighbor_id",
         entities_per_block=entities_per_block,

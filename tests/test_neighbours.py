@@ -55,3 +55,22 @@ def test_outstanding_members_hold_every_best_partner():
         score = (a + 40 - b * group["q"]) / group["n"]
         best = sorted(group["e"], key=lambda e: (-round(score[e], 12), e))[:4]
         assert {e for e in best if score[e] > 0} <= kept
+
+
+@pytest.mark.parametrize("least", [1.0, -2.5])
+def test_entities_that_mostly_meet_are_compared_without_a_join(spark, monkeypatch, least):
+    monkeypatch.setattr(knn, "corated_neighbours", None)
+    monkeypatch.setattr(knn, "_CELLS", 64)
+    monkeypatch.setattr(knn, "_MOST_DENSE", 3)
+    rows = [r for r in ratings(least) if r[2]]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    matrix = pd.DataFrame(rows).pivot(index=0, columns=1, values=2).fillna(0).sort_index().to_numpy()
+    got = knn.user_neighbours(df, 5, entities_per_block=30).collect()
+    assert {(r["user_id"], r["neighbor_id"], r["rank"]) for r in got} == nearest(matrix, matrix.mean(1, keepdims=True))
+
+
+def test_entities_that_seldom_meet_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(knn, "centred_cosine_neighbours", None)
+    df = spark.createDataFrame([(u, u // 2, 3.0) for u in range(200)], "user_id long, item_id long, rating double")
+    got = knn.user_neighbours(df, 5, entities_per_block=10).collect()
+    assert {(r["user_id"], r["neighbor_id"]) for r in got} == {(u, u ^ 1) for u in range(200)}
