@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ranklane.operators import factors as fx
 from ranklane.plans import models
 
 
@@ -44,3 +45,11 @@ def test_a_retried_send_counts_once_as_a_signal(spark, tmp_path):
     rows = [("interaction-topic", k, p) for k, p in enumerate(sent)] + [("feedback-topic", 9, event(6))]
     spark.createDataFrame(rows, "topic string, kafka_offset long, payload string").write.parquet(f"{tmp_path}/bus_messages.parquet")
     assert [tuple(r) for r in models.implicit_signals(spark, str(tmp_path)).select("user_id", "item_id", F.col("strength").cast("int")).collect()] == [(5, 7, 2)]
+
+
+def test_factor_tables_stay_out_of_the_driver(spark):
+    ratings = spark.createDataFrame([(u, i, 3.0) for u in range(9) for i in range(4)], "user_id long, item_id long, rating double")
+    users, items = (fx.init_factors(ratings, key, 4) for key in ("user_id", "item_id"))
+    scored = fx.score_pairs(ratings, users, items)
+    assert "Broadcast" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert scored.count() == ratings.count()
