@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import uuid
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -146,3 +147,10 @@ def test_training_goes_on_after_a_restart(spark, sf_small, tmp_path):
     feedback.limit(30).coalesce(1).write.mode("append").parquet(f"{base}/feedback.parquet")
     later = {tuple(r) for r in lifecycle.continue_training(spark, base, out).collect()}
     assert first < later and {r[0] for r in later - first} == {"stream_batch_1"}
+
+
+def test_saved_tables_are_computed_once(spark, tmp_path, monkeypatch):
+    _write_ratings(spark, f"{tmp_path}/ratings.parquet", _planted(4, 4, 1, 0))
+    anew = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()  # other values whenever the table is computed
+    monkeypatch.setattr(lifecycle.knn, "user_neighbours", lambda matrix, k: matrix.select("user_id", anew().alias("neighbor_id")))
+    assert [r["unchanged"] for r in lifecycle.model_tables_roundtrip(spark, str(tmp_path)).collect()] == [True] * 3
