@@ -213,6 +213,15 @@ def test_word_scores_and_base_counts(docs, empty):
     assert mixing.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_mixer_learns_from_rare_words_too(spark):
+    # Made up for the test: one word is so common that a draw by count would hold no other.
+    common, rare = [("aaaa", 10**7)], [(w, 1) for w in WORDS]
+    table = lambda rows: spark.createDataFrame(rows, "word string, c long")
+    counts = mixing.count_contexts(table(common + rare), 1)
+    alone, both = (mixing.learn_mixer(table(rows), counts) for rows in (common, common + rare))
+    assert both.word_scores([w.encode() for w, _ in rare]).sum() > alone.word_scores([w.encode() for w, _ in rare]).sum() + 1
+
+
 def test_word_order_counts(spark):
     rng = np.random.default_rng(3)
     # Made up for the test: in training texts every word has one successor.
