@@ -11,9 +11,10 @@ dot products plus closed-form corrections:
 The dot products are computed in blocks: entities are hashed into ``nb`` blocks,
 every entity's vector is sent to the ``nb`` block pairs its block takes part in,
 and each block pair is multiplied in NumPy, some rows at a time, and keeps only
-the best ``k`` partners per entity. Among very many entities of which few pairs
-ever meet, co-rated pairs are found by a sparse join instead (``corated``). Both
-are exact.
+the best ``k`` partners per entity. Where few pairs of a block meet, only those
+are worked out. Among very many entities that meet less often than their vectors
+would be sent, co-rated pairs are found by a sparse join instead (``corated``).
+All ways are exact.
 
 Neighbours are pairs with at least one co-rated dimension and positive
 similarity, never the entity itself and never a zero-norm vector.
@@ -31,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranklane.functions.arrays import best_per_row
+from ranklane.functions.arrays import best_per_row, best_per_run
 from ranklane.functions.frames import ordered_positions, top_k
 from ranklane.operators.corated import MOST_RATERS, TIE_DIGITS, corated_neighbours
 
@@ -39,14 +40,14 @@ from ranklane.operators.corated import MOST_RATERS, TIE_DIGITS, corated_neighbou
 ENTITIES_PER_BLOCK = 20_000
 # From so many blocks on, a sparse join of co-rated pairs may be cheaper than to multiply all blocks.
 _MOST_BLOCKS = 4
-# It is where fewer than one in so many pairs meet, since a row of a join costs that much more than a cell of a product.
-_PAIRS_PER_MEETING = 30
 # Positions of a common order that are broadcast, since every user asks for them.
 _HEAD = 1000
 # Cells of a product, or single products of its sparse part, that a task holds at once.
 _CELLS = 1 << 21
 # Dimensions that fill more than this share of two blocks are multiplied as a dense matrix, the fullest ones first.
 _DENSE_SHARE, _MOST_DENSE = 1 / 300, 512
+# Where blocks have more cells than this per meeting of two values, only the cells that a meeting falls on are worked out.
+_CELLS_PER_MEETING = 2
 
 
 def _block_count(n_entities: int, n_rows: int, entities_per_block: int, rows_per_block: int, cores: int = 1) -> int:
@@ -89,6 +90,32 @@ class _Vectors:
         return out
 
 
+@dataclass
+class _Meetings:
+    """Where left values meet the right values of their dimension; ``raters`` counts the right ones."""
+
+    left: _Vectors
+    right: _Vectors
+    raters: np.ndarray
+
+    def __post_init__(self) -> None:
+        order = np.argsort(self.right.dim, kind="stable")
+        self.row, self.value, self.starts = self.right.row[order], self.right.value[order], np.cumsum(self.raters) - self.raters
+
+    def of(self, first: int, last: int, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Cells, counted from row ``first`` and in the order of rows, and what each meeting adds there; only ``wanted`` dimensions, if given."""
+        left, width = self.left, len(self.right)
+        a, b = np.searchsorted(left.row, [first, last])
+        at = np.arange(a, b) if wanted is None else a + np.flatnonzero(wanted[left.dim[a:b]])
+        sizes = self.raters[left.dim[at]]
+        ends = np.cumsum(sizes)
+        cuts = np.searchsorted(ends, np.arange(_CELLS, ends[-1] if len(ends) else 0, _CELLS)).tolist()
+        for i, j in zip([0, *cuts], [*cuts, len(at)]):
+            some, size = at[i:j], sizes[i:j]
+            met = np.arange(size.sum()) + np.repeat(self.starts[left.dim[some]] - np.cumsum(size) + size, size)
+            yield np.repeat((left.row[some] - first) * width, size) + self.row[met], np.repeat(left.value[some], size) * self.value[met]
+
+
 def _products(left: _Vectors, right: _Vectors, n_dims: int, signed: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Dot products of some left rows at a time with all right ones: the first left row, the products, and which pairs share a dimension.
 
@@ -100,29 +127,41 @@ def _products(left: _Vectors, right: _Vectors, n_dims: int, signed: bool) -> Ite
     place = np.full(n_dims, -1)
     place[dense] = np.arange(len(dense))
     theirs = right.dense(place, len(dense)).T
-    order = np.argsort(right.dim, kind="stable")
-    row, value, starts = right.row[order], right.value[order], np.cumsum(raters) - raters
+    meetings = _Meetings(left, right, raters)
     step = max(1, _CELLS // len(right))
     for first in range(0, len(left), step):
         last = min(first + step, len(left))
         own = left.dense(place, len(dense), first, last)
         dot = own @ theirs
         shared = (own != 0).astype(np.float32) @ (theirs != 0).astype(np.float32) > 0 if signed else None
-        a, b = np.searchsorted(left.row, [first, last])
-        at = a + np.flatnonzero(place[left.dim[a:b]] < 0)
-        sizes = raters[left.dim[at]]
-        ends = np.cumsum(sizes)
-        cuts = np.searchsorted(ends, np.arange(_CELLS, ends[-1] if len(ends) else 0, _CELLS)).tolist()
-        for i, j in zip([0, *cuts], [*cuts, len(at)]):
-            some, size = at[i:j], sizes[i:j]
-            met = np.arange(size.sum()) + np.repeat(starts[left.dim[some]] - np.cumsum(size) + size, size)
-            cell = np.repeat((left.row[some] - first) * len(right), size) + row[met]
-            np.add.at(dot.reshape(-1), cell, np.repeat(left.value[some], size) * value[met])
+        for cell, product in meetings.of(first, last, place < 0):
+            np.add.at(dot.reshape(-1), cell, product)
             if signed:
                 shared.reshape(-1)[cell] = True
         yield first, dot, dot > 0 if shared is None else shared
 
 
+def _met_products(left: _Vectors, right: _Vectors, raters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Left rows in ascending order, right rows and dot products of the pairs that share a dimension, for some left rows at a time.
+
+    The work grows with the meetings alone: cells without any are neither cleared nor read.
+    """
+    meetings, width = _Meetings(left, right, raters), len(right)
+    step = max(1, _CELLS // width)
+    dot, seen = np.zeros(step * width), np.zeros(step * width, np.int32)
+    for first in range(0, len(left), step):
+        found = []
+        for cell, product in meetings.of(first, min(first + step, len(left))):
+            np.add.at(dot, cell, product)
+            new = cell[seen[cell] == 0]
+            number = np.arange(1, len(new) + 1, dtype=np.int32)
+            seen[new] = number
+            found.append(new[seen[new] == number])
+        cells = np.concatenate(found)
+        yield first + cells // width, cells % width, dot[cells]
+        dot[cells], seen[cells] = 0, 0
+
+
 def _nearest(left: _Vectors, right: _Vectors, n_dims: int, k: int, scale: float, const: float, kind: str, candidates: str) -> pa.Table:
     """The best ``k`` right partners of every left row.
 
@@ -130,9 +169,8 @@ def _nearest(left: _Vectors, right: _Vectors, n_dims: int, k: int, scale: float,
     ``kind`` "jaccard": dot / (n_a + n_b - dot) for 0/1 values, n being the set size.
     """
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    theirs = right.stats
-    for first, dot, shared in _products(left, right, n_dims, candidates != "all" and bool((left.value <= 0).any() or (right.value <= 0).any())):
-        own = {c: x[first : first + len(dot), None] for c, x in left.stats.items()}
+
+    def score(dot: np.ndarray, own: dict[str, np.ndarray], theirs: dict[str, np.ndarray]) -> None:
         if kind == "jaccard":
             dot /= own["n"] + theirs["n"] - dot
         else:
@@ -140,6 +178,20 @@ def _nearest(left: _Vectors, right: _Vectors, n_dims: int, k: int, scale: float,
             dot += own["l"] + const
             dot += theirs["l"]
             dot /= own["n"] * theirs["n"]
+
+    raters = np.bincount(right.dim, minlength=n_dims)
+    if candidates != "all" and raters[left.dim].sum() * _CELLS_PER_MEETING < len(left) * len(right):
+        for row, column, dot in _met_products(left, right, raters):
+            own, theirs = ({c: x[at] for c, x in v.stats.items()} for v, at in ((left, row), (right, column)))
+            score(dot, own, theirs)
+            at = np.flatnonzero((dot > 0) & (own["e"] != theirs["e"]))
+            at = at[best_per_run(row[at], column[at], dot[at], k, TIE_DIGITS)]
+            found.append((own["e"][at], theirs["e"][at], dot[at]))
+        return pa.table(dict(zip("efs", map(np.concatenate, zip(*found)))))
+    theirs = right.stats
+    for first, dot, shared in _products(left, right, n_dims, candidates != "all" and bool((left.value <= 0).any() or (right.value <= 0).any())):
+        own = {c: x[first : first + len(dot), None] for c, x in left.stats.items()}
+        score(dot, own, theirs)
         allowed = own["e"] != theirs["e"]
         if candidates != "all":
             allowed &= shared & (dot > 0)
@@ -217,10 +269,10 @@ def _by_join(matrix: DataFrame, entity_col: str, dim_col: str, value_col: str, s
     return found.select(F.col("e").alias(entity_col), F.col("f").alias("neighbor_id"), F.col("s").alias("similarity"), F.col("rank").cast("int").alias("rank"))
 
 
-def _few_meet(matrix: DataFrame, dim_col: str, n_entities: int) -> bool:
-    """Whether so few pairs of entities meet in a dimension that joining them is cheaper than comparing all."""
+def _few_meet(matrix: DataFrame, dim_col: str, sent: float) -> bool:
+    """Whether entities meet in a dimension less often than values would be ``sent`` to pairs of blocks, so that joining them is cheaper."""
     meetings = matrix.groupBy(dim_col).count().agg(F.sum(F.col("count").cast("double") ** 2)).first()[0] or 0.0
-    return meetings * _PAIRS_PER_MEETING < float(n_entities) ** 2
+    return meetings < sent
 
 
 def _sizes(matrix: DataFrame, user_col: str, item_col: str) -> tuple[int, int, int]:
@@ -260,7 +312,7 @@ def user_neighbours(
         F.lit(0.0).alias("l"),
         F.when(g_self > 0, F.sqrt(g_self)).otherwise(F.lit(0.0)).alias("n"),
     )
-    if candidates == "co_rated" and n_users > _MOST_BLOCKS * entities_per_block and (most_raters or _few_meet(matrix, item_col, n_users)):
+    if candidates == "co_rated" and n_users > _MOST_BLOCKS * entities_per_block and (most_raters or _few_meet(matrix, item_col, n_rows * n_users / entities_per_block)):
         return _by_join(matrix, user_col, item_col, rating_col, stats, F.lit(0.0), F.lit(m) * F.col("p"), F.col("p"), k, most_raters or MOST_RATERS)
     return centred_cosine_neighbours(
         matrix, user_col, item_col, rating_col, stats, -m, 0.0, k, n_users, n_rows, user_col, "neighbor_id",
@@ -295,7 +347,7 @@ def item_neighbours(
         (-F.col("_a")).alias("l"),
         F.when(h_self > 0, F.sqrt(h_self)).otherwise(F.lit(0.0)).alias("n"),
     )
-    if n_items > _MOST_BLOCKS * entities_per_block and (most_raters or _few_meet(matrix, user_col, n_items)):
+    if n_items > _MOST_BLOCKS * entities_per_block and (most_raters or _few_meet(matrix, user_col, n_rows * n_items / entities_per_block)):
         return _by_join(matrix, item_col, user_col, rating_col, stats, F.col("l") + F.lit(s_value), F.lit(1.0), -F.col("l"), k, most_raters or MOST_RATERS)
     return centred_cosine_neighbours(
         matrix, item_col, user_col, rating_col, stats, 0.0, s_value, k, n_items, n_rows, item_col, "neighbor_id",

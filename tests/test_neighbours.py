@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ranklane.functions.arrays import best_per_run
 from ranklane.operators import corated, knn
 
 
@@ -74,3 +75,30 @@ def test_entities_that_seldom_meet_are_joined(spark, monkeypatch):
     df = spark.createDataFrame([(u, u // 2, 3.0) for u in range(200)], "user_id long, item_id long, rating double")
     got = knn.user_neighbours(df, 5, entities_per_block=10).collect()
     assert {(r["user_id"], r["neighbor_id"]) for r in got} == {(u, u ^ 1) for u in range(200)}
+
+
+@pytest.mark.parametrize("cells", [1 << 21, 2000, 64])
+def test_only_pairs_that_meet_are_worked_out_where_few_do(monkeypatch, cells):
+    monkeypatch.setattr(knn, "_products", None)
+    monkeypatch.setattr(knn, "_CELLS", cells)
+    rng = np.random.default_rng(5)
+    matrix = np.zeros((150, 110))
+    for u in range(150):
+        matrix[u, 9 * (u % 12) + rng.integers(0, 9, 3)] = rng.integers(1, 6, 3)
+    m, sums = matrix.shape[1], matrix.sum(1)
+    row, dim = np.nonzero(matrix)
+    stats = {"e": np.arange(150), "p": sums / m, "l": np.zeros(150), "n": np.sqrt((matrix**2).sum(1) - sums**2 / m)}
+    users = knn._Vectors(stats, row, dim, matrix[row, dim])
+    got = knn._nearest(users, users, m, 3, -m, 0.0, "cosine", "co_rated").to_pandas()
+    got["rank"] = got.groupby("e").cumcount() + 1
+    assert set(got[["e", "f", "rank"]].itertuples(index=False, name=None)) == nearest(matrix, matrix.mean(1, keepdims=True), 3)
+
+
+def test_best_of_long_rows_equal_a_full_sort():
+    rng = np.random.default_rng(2)
+    rows = np.sort(np.concatenate([rng.integers(0, 40, 300), np.full(500, 7), np.full(90, 39)]))
+    columns, scores = rng.permutation(len(rows)), rng.integers(0, 30, len(rows)) / 7
+    order = np.lexsort((columns, -scores, rows))
+    expected = [at for row in np.unique(rows) for at in order[rows[order] == row][:4]]
+    assert best_per_run(rows, columns, scores, 4, 12).tolist() == expected
+    assert len(best_per_run(rows[:0], columns[:0], scores[:0], 4, 12)) == 0
