@@ -216,6 +216,15 @@ def test_normalised_mlp_gradient_matches_finite_differences():
     assert np.allclose(neural._forward_backward(x, y, theta, cfg, False, rng)[3], neural._forward_backward(x, y, theta, cfg, True, rng)[3])
 
 
+def test_network_scores_all_pairs_like_single_ones():
+    rng = np.random.default_rng(5)
+    for cfg in (neural.MlpConfig(hidden=(6, 4), embedding_dim=3, normalise=True), neural.MlpConfig(hidden=(5,), embedding_dim=3, output="linear")):
+        theta = neural._init_dense(cfg) + rng.normal(size=len(neural._init_dense(cfg))) * 0.1
+        users, items = rng.normal(size=(4, 3)), rng.normal(size=(9000, 3))
+        single = neural.predict(np.repeat(users, len(items), 0), np.tile(items, (len(users), 1)), theta, cfg)
+        assert np.allclose(neural.predict_all(users, items, theta, cfg), single.reshape(4, -1), rtol=0, atol=1e-12)
+
+
 def test_factor_changes_check_rank(spark):
     base = spark.createDataFrame([(1, [0.1, 0.2]), (2, [0.3, 0.4])], "user_id long, features array<double>")
     changes = spark.createDataFrame(
