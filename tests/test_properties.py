@@ -225,6 +225,13 @@ def test_network_scores_all_pairs_like_single_ones():
         assert np.allclose(neural.predict_all(users, items, theta, cfg), single.reshape(4, -1), rtol=0, atol=1e-12)
 
 
+def test_training_rows_travel_with_one_embedding(spark):
+    ids = spark.range(50).withColumn("features", F.array(F.rand(1), F.rand(2)))
+    examples = spark.range(400).select((F.col("id") % 50).alias("u"), (F.col("id") % 7).alias("i"), F.lit(1.0).alias("y"))
+    joined = neural._with_embeddings(examples, ids.withColumnRenamed("id", "u"), ids.withColumnRenamed("id", "i")).withColumn("task", F.spark_partition_id())
+    assert joined.count() == 400 and joined.groupBy("u").agg(F.countDistinct("task").alias("n")).filter("n > 1").isEmpty()
+
+
 def test_factor_changes_check_rank(spark):
     base = spark.createDataFrame([(1, [0.1, 0.2]), (2, [0.3, 0.4])], "user_id long, features array<double>")
     changes = spark.createDataFrame(
